@@ -33,7 +33,9 @@ def parse_instant(col: Column) -> Column:
     matched, day, clock, zone = _parts(col)
     text = F.concat(
         day, F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
+        F.when(clock == "", F.lit("00:00:00"))
+        .when(F.length(clock) == 5, F.concat(clock, F.lit(":00")))
+        .otherwise(clock),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
     valid_day = day.try_cast("date").isNotNull()

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,10 @@ def folder_name(col: Column | str) -> Column:
     return F.when(c.rlike(r"[/\\]"), F.regexp_extract(c, r"^(.*)[/\\][^/\\]*$", 1))
 
 
+# The folding helper ships to Python workers by value, so workers need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPACE_RUN = re.compile(r"\s+")
 
 

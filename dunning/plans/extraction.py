@@ -13,6 +13,7 @@ from dunning.functions.money import is_brazilian, parse_money
 from dunning.functions.text import clean_name
 from dunning.operators import receivables as R
 from dunning.sources import pages as P
+from dunning.session import materialize
 from dunning.sources.tables import read_table
 
 ITEM_KEYS = R.ITEM_KEYS
@@ -44,14 +45,17 @@ def _text(name: str) -> F.Column:
 
 
 def land_receivables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Run verdicts (materialized: one small row per run, read by several
+    steps) and the Variant items of accepted receivable runs."""
     pages = read_table(spark, tables_dir, "receivable_pages")
-    verdict = P.validate_runs(pages)
+    verdict = materialize(P.validate_runs(pages))
     return verdict, P.accepted_items(pages, verdict, P.RECEIVABLE_BODY)
 
 
 def land_customers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Run verdicts and typed items of accepted customer runs."""
     pages = read_table(spark, tables_dir, "customer_pages")
-    verdict = P.validate_runs(pages)
+    verdict = materialize(P.validate_runs(pages))
     items = P.customer_items_text(P.accepted_items(pages, verdict, P.CUSTOMER_BODY))
     return verdict, items
 
