@@ -202,3 +202,85 @@ def approx_top_changed_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = ch.groupBy(*PATH_KEYS).agg(F.count("*").alias("changes_approx"))
     return counts.filter(F.col("changes_approx") >= F.lit(TOP_SHARE) * total).orderBy(
         F.col("changes_approx").desc(), *PATH_KEYS).limit(TOP_LIMIT)
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views by name.
+# Each states what the job above of the same name returns.
+
+_DEDUPED_ORDERED = """
+WITH o AS (SELECT DISTINCT obs_id, watch_group, scan_id, path, event, ts, hash FROM file_observations),
+s AS (
+  SELECT *,
+    row_number() OVER w AS rn,
+    last_value(hash IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_hash
+  FROM o WINDOW w AS (PARTITION BY watch_group, path ORDER BY ts, obs_id)
+),
+c AS (
+  SELECT * FROM s WHERE rn > 1 AND hash IS NOT NULL AND (previous_hash IS NULL OR hash <> previous_hash)
+)
+"""
+
+DETECT_CHANGES_SQL = _DEDUPED_ORDERED + """
+SELECT obs_id, watch_group, scan_id, path, ts, hash, previous_hash FROM c
+"""
+
+LAST_CHANGE_PER_PATH_SQL = _DEDUPED_ORDERED + """
+SELECT s.watch_group, s.path, count(*) AS rows, count(*) FILTER (WHERE s.hash IS NULL) AS unreadable,
+  count(c.obs_id) AS changes, max(s.ts) AS last_seen_at, max(c.ts) AS last_change_at,
+  arg_max(s.hash, (s.ts, s.obs_id)) FILTER (WHERE s.hash IS NOT NULL) AS last_hash
+FROM s LEFT JOIN c ON s.obs_id = c.obs_id
+GROUP BY s.watch_group, s.path
+"""
+
+UNREADABLE_SPANS_SQL = """
+WITH o AS (SELECT DISTINCT obs_id, watch_group, scan_id, path, event, ts, hash FROM file_observations),
+s AS (
+  SELECT *, count(hash) OVER (PARTITION BY watch_group, path ORDER BY ts, obs_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ok_before,
+         lead(ts) OVER (PARTITION BY watch_group, path ORDER BY ts, obs_id) AS next_ts
+  FROM o
+)
+SELECT watch_group, path, arg_min(obs_id, (ts, obs_id)) AS start_obs_id, min(ts) AS started_at,
+  max(ts) AS ended_at, count(*) AS rows, arg_max(next_ts, (ts, obs_id)) AS recovered_at
+FROM s WHERE hash IS NULL
+GROUP BY watch_group, path, ok_before
+"""
+
+LATE_OBSERVATIONS_SQL = """
+WITH o AS (SELECT DISTINCT obs_id, watch_group, scan_id, path, event, ts, hash FROM file_observations),
+a AS (SELECT *, max(ts) OVER (ORDER BY obs_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead FROM o)
+SELECT obs_id, watch_group, path, ts, ahead, (epoch_us(ahead) - epoch_us(ts)) / 1e6 AS behind_seconds
+FROM a WHERE (epoch_us(ahead) - epoch_us(ts)) / 1e6 > 60
+"""
+
+CHANGE_DIGEST_SQL = _DEDUPED_ORDERED + """,
+p AS (SELECT watch_group, path, min(position) AS position FROM watch_list GROUP BY watch_group, path),
+d AS (SELECT DISTINCT c.watch_group, c.scan_id, c.path, coalesce(p.position, 2147483647) AS position,
+        regexp_extract(c.path, '([^/\\\\]*)$', 1) AS name
+      FROM c LEFT JOIN p ON c.watch_group = p.watch_group AND c.path = p.path)
+SELECT d.watch_group, d.scan_id, t.noticed_at, count(*) AS files,
+  'Mudança detectada:' || string_agg(name, ', ' ORDER BY position, path) AS message
+FROM d JOIN (SELECT watch_group, scan_id, max(ts) AS noticed_at FROM c GROUP BY ALL) t
+  ON d.watch_group = t.watch_group AND d.scan_id = t.scan_id
+GROUP BY d.watch_group, d.scan_id, t.noticed_at
+"""
+
+AUDIT_WATCH_LIST_SQL = """
+WITH w AS (SELECT DISTINCT watch_group, path FROM watch_list),
+f AS (SELECT DISTINCT watch_group, regexp_extract(path, '^(.*)[/\\\\][^/\\\\]*$', 1) AS target
+      FROM w WHERE regexp_matches(path, '[/\\\\]'))
+SELECT watch_group, 'missing_folder' AS kind, target, NULL::VARCHAR AS name FROM f
+WHERE target NOT IN (SELECT path FROM file_listing WHERE is_dir)
+UNION ALL
+SELECT watch_group, 'missing_file', path, regexp_extract(path, '([^/\\\\]*)$', 1) FROM w
+WHERE path NOT IN (SELECT path FROM file_listing WHERE NOT is_dir AND readable)
+"""
+
+STALE_WATCH_FILES_SQL = _DEDUPED_ORDERED + """,
+r AS (SELECT max(listed_at) AS ref FROM file_listing),
+l AS (SELECT watch_group, path, max(ts) AS last_change_at FROM c GROUP BY ALL)
+SELECT w.watch_group, w.position, w.path, l.last_change_at,
+  CAST(floor((epoch_us(r.ref) - epoch_us(l.last_change_at)) / 86400000000) AS INTEGER) AS days_since
+FROM watch_list w CROSS JOIN r LEFT JOIN l ON w.watch_group = l.watch_group AND w.path = l.path
+WHERE r.ref IS NOT NULL AND (l.last_change_at IS NULL OR l.last_change_at < r.ref - INTERVAL 30 DAY)
+"""

@@ -284,3 +284,17 @@ def carry_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(*SYNC_KEYS, "seq", "record_id", "title",
                          F.when(keep, F.col("note")).alias("note"),
                          (~keep & F.col("note").isNotNull()).alias("cleared"))
+
+
+# Reference SQL (DuckDB) for the id normalization, over ``roster_meta``.
+NORMALIZE_IDS_SQL = r"""
+WITH s AS (SELECT database_id,
+  regexp_replace(coalesce(database_id, ''), '^\s+|\s+$', '', 'g') AS t FROM roster_meta),
+h AS (SELECT *, regexp_replace(t, '[^0-9a-fA-F]', '', 'g') AS x FROM s)
+SELECT database_id,
+  CASE WHEN regexp_full_match(t, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN t
+       WHEN length(x) = 32 THEN substr(x, 1, 8) || '-' || substr(x, 9, 4) || '-' || substr(x, 13, 4) || '-'
+                                || substr(x, 17, 4) || '-' || substr(x, 21, 12)
+       ELSE t END AS normalized_id
+FROM h
+"""
