@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunning.functions.ids import normalize_id
-from dunning.functions.text import clean_name, strip_space
+from dunning.functions.text import clean_name
 
 SYNC_KEYS = ["database_id", "sync_id"]
 
@@ -30,6 +30,15 @@ _FRAGMENTS = T.ArrayType(T.StructType([T.StructField("plain_text", T.StringType(
 _HAS_MORE = T.StructType([T.StructField("has_more", T.BooleanType())])
 
 
+def _size_or_null(arr: Column) -> Column:
+    """Array length, null for a null array whatever the sizeOfNull setting."""
+    return F.when(arr.isNotNull(), F.size(arr))
+
+
+def _size_or_zero(arr: Column) -> Column:
+    return F.coalesce(_size_or_null(arr), F.lit(0))
+
+
 def complete_syncs(pages: DataFrame) -> DataFrame:
     """Complete syncs with their stop page and earliest landing.
 
@@ -65,7 +74,7 @@ def roster_records(pages: DataFrame, syncs: DataFrame) -> DataFrame:
         .dropDuplicates([*SYNC_KEYS, "page_no"])
         .select(*SYNC_KEYS, "page_no", "sync_at", F.from_json("body", ROSTER_BODY).getField("results").alias("results"))
     )
-    counts = bodies.select(*SYNC_KEYS, "page_no", F.coalesce(F.size("results"), F.lit(0)).alias("n"))
+    counts = bodies.select(*SYNC_KEYS, "page_no", _size_or_zero(F.col("results")).alias("n"))
     w = Window.partitionBy(*SYNC_KEYS).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("n")
     records = bodies.select(*SYNC_KEYS, "page_no", "sync_at",
@@ -127,7 +136,7 @@ def with_roster_text(records: DataFrame, titles: DataFrame) -> DataFrame:
         text = fragments_text(F.try_element_at(F.col("properties"), F.lit(name)), "rich_text")
         v = F.from_json(F.try_element_at(F.col("properties"), F.lit(name)), "struct<rich_text: array<string>>")
         bare = F.from_json(F.try_element_at(F.col("properties"), F.lit(name)), "array<string>")
-        n = F.coalesce(F.size(v.getField("rich_text")), F.size(bare))
+        n = F.coalesce(_size_or_null(v.getField("rich_text")), _size_or_null(bare))
         return F.when(n > 0, text)
 
     return joined.withColumn("raw_title", raw).withColumns({
@@ -235,7 +244,3 @@ def payload(title_property: Column, title: Column, flag: Column, database_id: Co
     parent = F.to_json(F.struct(F.struct(database_id.alias("database_id")).alias("parent")))
     return F.concat(F.lit("{"), _unwrap(title_part), F.lit(","), _unwrap(flag_part),
                     F.when(create, F.concat(F.lit(","), _unwrap(parent))).otherwise(F.lit("")), F.lit("}"))
-
-
-def strip_text(col: str) -> Column:
-    return strip_space(F.col(col))

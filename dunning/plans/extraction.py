@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dunning.functions.dates import parse_due_date, parse_instant
 from dunning.functions.json import json_kind, variant_text
 from dunning.functions.money import is_brazilian, parse_money
-from dunning.functions.text import clean_name
+from dunning.functions.text import clean_name, strip_space
 from dunning.operators import receivables as R
 from dunning.sources import pages as P
 from dunning.session import materialize
@@ -82,25 +82,13 @@ def scan_customer_pages(spark: SparkSession, tables_dir: str, quarantine_path: s
     return items
 
 
-def _item_counts(items: DataFrame) -> DataFrame:
-    return items.groupBy(*RUN_KEYS).agg(F.count("*").alias("n"))
-
-
 def run_validation(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Verdict, first bad page, page and item counts of every landed run."""
-    parts = []
-    for source, table in (("receivables", "receivable_pages"), ("customers", "customer_pages")):
-        pages = read_table(spark, tables_dir, table)
-        verdict = P.validate_runs(pages, source)
-        counts = pages.filter(F.col("http_status") == 200).join(
-            verdict.filter(F.col("status") == "accepted").select(*RUN_KEYS, "stop_page"), RUN_KEYS
-        ).filter(F.col("page_no") < F.col("stop_page")).dropDuplicates([*RUN_KEYS, "page_no"]).groupBy(
-            *RUN_KEYS).agg(F.sum(F.coalesce(F.json_array_length(F.get_json_object("body", "$.itens")),
-                                            F.lit(0))).alias("n"))
-        out = verdict.join(counts, RUN_KEYS, "left").select(
-            "source", *RUN_KEYS, "status", "first_bad_page", "pages",
-            F.when(F.col("status") == "accepted", F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("items"))
-        parts.append(out)
+    parts = [
+        P.validate_runs(read_table(spark, tables_dir, table), source).select(
+            "source", *RUN_KEYS, "status", "first_bad_page", "pages", "items")
+        for source, table in (("receivables", "receivable_pages"), ("customers", "customer_pages"))
+    ]
     result = parts[0].unionByName(parts[1])
     if quarantine_path:
         write_quarantine(result, quarantine_path)
@@ -238,7 +226,7 @@ def customer_ref_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = R.filter_customers(landed.customer_items.join(runs, RUN_KEYS, "left_semi")).select(
         *RUN_KEYS, F.col("uuid").alias("cliente_id"), F.col("nome").alias("customer_name")).distinct()
     joined = items.join(customers, [*RUN_KEYS, "cliente_id"])
-    differs = ~F.coalesce(clean_name(F.col("cliente_nome")) == clean_name(F.col("customer_name")), F.lit(False))
+    differs = ~F.coalesce(strip_space(F.col("cliente_nome")) == strip_space(F.col("customer_name")), F.lit(False))
     return joined.filter(differs).select(
         *ITEM_KEYS, variant_text(F.col("id")).alias("id"), "cliente_id",
         F.col("cliente_nome").alias("embedded_name"), "customer_name")

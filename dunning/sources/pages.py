@@ -50,6 +50,7 @@ def page_summary(pages: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
     return pages.groupBy(*keys, "page_no").agg(
         F.max(ok).alias("good"),
         F.max(F.when(ok, n_items == 0)).alias("empty"),
+        F.max(F.when(ok, n_items)).alias("n_items"),
         ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("conflict"),
         F.min(F.when(ok, F.col("fetched_at"))).alias("first_ok_at"),
         F.min("fetched_at").alias("first_at"),
@@ -61,8 +62,9 @@ def validate_runs(pages: DataFrame, source: str | None = None, keys: list[str] =
 
     Columns: keys, status ('failed_page', 'gap', 'no_final_page', 'conflict'
     or 'accepted', first that applies), first_bad_page, pages (distinct page
-    numbers landed), stop_page, run_at (earliest 200 landing) and, when
-    ``source`` is given, a leading ``source`` column.
+    numbers landed), stop_page, run_at (earliest 200 landing), first_at,
+    items (items before the stop page of accepted runs) and, when ``source``
+    is given, a leading ``source`` column.
     """
     summary = page_summary(pages, keys)
     runs = summary.groupBy(*keys).agg(
@@ -84,11 +86,13 @@ def validate_runs(pages: DataFrame, source: str | None = None, keys: list[str] =
         .join(numbers, [*keys, "page_no"], "left_anti")
         .groupBy(*keys).agg(F.min("page_no").alias("first_gap"))
     )
+    below = F.col("page_no") >= 1
     failed = (
-        summary.filter(~F.col("good") & (F.col("page_no") >= 1))
-        .join(runs.select(*keys, "limit_page"), keys)
-        .filter(F.col("page_no") < F.col("limit_page"))
-        .groupBy(*keys).agg(F.min("page_no").alias("first_failed"))
+        summary.join(runs.select(*keys, "limit_page", "stop_page"), keys)
+        .groupBy(*keys).agg(
+            F.min(F.when(~F.col("good") & below & (F.col("page_no") < F.col("limit_page")), F.col("page_no")))
+            .alias("first_failed"),
+            F.sum(F.when(below & (F.col("page_no") < F.col("stop_page")), F.col("n_items"))).alias("items_before_stop"))
     )
     verdict = runs.join(missing, keys, "left").join(failed, keys, "left")
     gap = F.when(F.col("first_gap") < F.col("limit_page"), F.col("first_gap"))
@@ -103,6 +107,7 @@ def validate_runs(pages: DataFrame, source: str | None = None, keys: list[str] =
     out = verdict.select(
         *keys, status.alias("status"), bad.cast("int").alias("first_bad_page"),
         F.col("pages").cast("long"), "stop_page", "run_at", "first_at",
+        F.when(status == "accepted", F.coalesce(F.col("items_before_stop"), F.lit(0))).cast("long").alias("items"),
     )
     if source is not None:
         out = out.select(F.lit(source).alias("source"), "*")
@@ -118,7 +123,7 @@ def accepted_items(pages: DataFrame, verdict: DataFrame, body_schema: T.StructTy
     bodies = (
         pages.filter(F.col("http_status") == 200)
         .join(accepted, keys)
-        .filter(F.col("page_no") < F.col("stop_page"))
+        .filter((F.col("page_no") >= 1) & (F.col("page_no") < F.col("stop_page")))
         .dropDuplicates([*keys, "page_no"])
     )
     return bodies.select(

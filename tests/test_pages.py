@@ -105,3 +105,26 @@ def test_snapshot_joins_customers_and_keeps_orphans(spark):
     ana = ("00012345678", "true")
     assert got == [("r1", " Ana ", *ana), ("r1", " Ana ", *ana), ("r2", None, None, None),
                    ("r6", " Ana ", *ana), ("r6", " Ana ", *ana)]
+
+
+def test_customer_dimension_upsert_is_idempotent(spark):
+    from dunning.plans import history as H
+
+    def listing(run, minute, items):
+        when = T0 + dt.timedelta(minutes=minute)
+        return [(1, run, 1, 200, when, json.dumps({"itens": items})), (1, run, 2, 200, when, body([]))]
+
+    a1 = {"uuid": "u1", "nome": "Ana", "documento": "1", "ativo": True, "tipo_perfil": "CLIENTE"}
+    b1 = {"uuid": "u2", "nome": "Bia", "documento": "2", "ativo": False, "tipo_perfil": "FORNECEDOR"}
+    a2 = {**a1, "nome": "Ana Maria"}
+    folder = tempfile.mkdtemp(prefix="dim-")
+    cust = listing(1, 0, [a1, b1, {**a1, "nome": "second listing"}]) + listing(2, 60, [a2])
+    spark.createDataFrame(cust, PAGE_SCHEMA).write.parquet(table_path(folder, "customer_pages"))
+    path = os.path.join(tempfile.mkdtemp(prefix="dim-table-"), "dim")
+    first = {r["uuid"]: r for r in H.customer_dimension(spark, folder, dimension_path=path).collect()}
+    again = {r["uuid"]: r for r in H.customer_dimension(spark, folder, dimension_path=path).collect()}
+    assert first == again
+    assert (first["u1"]["nome"], first["u1"]["first_seen_run"], first["u1"]["last_seen_run"]) == ("Ana Maria", 1, 2)
+    assert (first["u2"]["nome"], first["u2"]["last_seen_run"]) == ("Bia", 1)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 2
