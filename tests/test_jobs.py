@@ -39,3 +39,24 @@ def test_job_columns_and_keys(spark, folder, name):
     if name in KEYS:
         keys = KEYS[name]
         assert df.groupBy(*keys).count().filter("count > 1").count() == 0
+
+
+def test_history_merges_equal_the_rebuild(spark):
+    from pyspark.sql import functions as F
+
+    from dunning.plans import history as H
+    from dunning.session import materialize
+
+    folder = data_dir("sf0.001")
+    snap, runs = H._snapshot_runs(spark, folder)
+    run_list = materialize(runs.filter(F.col("run_no") <= 3))
+    snap = materialize(snap.join(run_list.select("account_id", "run_id"), ["account_id", "run_id"], "left_semi"))
+    values = materialize(H.run_values(snap))
+    rebuilt = H.versioned_receivables(snap, run_list)
+    hist = spark.createDataFrame([], rebuilt.schema)
+    for n in (1, 2, 3):
+        step = run_list.filter(F.col("run_no") == n).select("account_id", "run_id", "run_at")
+        hist = materialize(H.merge_run_into_history(hist, values, step))
+        if n == 2:
+            hist = materialize(H.merge_run_into_history(hist, values, step))  # merging twice changes nothing
+    assert sorted(map(tuple, hist.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
