@@ -24,19 +24,26 @@ def time_bucket(ts: Column, seconds: int) -> Column:
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], ts: str,
                  last_of: list[str] = (), count_of: dict[str, Column] | None = None,
-                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DAY_SECONDS, keep_bucket: bool = False,
+                 summary_from: DataFrame | None = None, id_col: str | None = None) -> DataFrame:
     """Adds, for rows ordered by ``order`` within ``keys`` (``order`` must
-    start with the instant ``ts``):
+    start with the instant ``ts``; a ``_bucket`` column already present, as
+    made by :func:`time_bucket`, is reused so an earlier shuffle on the key
+    and bucket serves the windows):
 
     - ``_first``: the row is the key's first row;
     - ``_prev_<c>`` for each column ``c`` in ``last_of``: the last non-null
       value of ``c`` among earlier rows of the key (null when none);
     - ``_cnt_<name>`` for each ``count_of`` condition: how many rows up to and
       including this one satisfy it.
+
+    ``summary_from`` may give the rows before de-duplication (copies being
+    identical rows with the same ``id_col``): the per-bucket summary is then
+    aggregated map-side from them, so the de-duplicating shuffle runs once.
     """
     count_of = count_of or {}
     b = "_bucket"
-    data = df.withColumn(b, time_bucket(F.col(ts), bucket_seconds))
+    data = df if b in df.columns else df.withColumn(b, time_bucket(F.col(ts), bucket_seconds))
     part = [*keys, b]
     w_before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     w_upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -46,11 +53,19 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], ts: str,
     for name, cond in count_of.items():
         local = local.withColumn(f"_lc_{name}", F.count(F.when(cond, 1)).over(w_upto))
 
-    # One summary row per key and bucket, then carries across buckets.
+    # One summary row per key and bucket, then carries across buckets. The
+    # summary is taken from the windowed rows, which are already partitioned
+    # by key and bucket, so it needs no further shuffle or scan.
     aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(c).alias("_v"))))
             .getField("_v").alias(f"_bl_{c}") for c in last_of]
-    aggs += [F.count(F.when(cond, 1)).alias(f"_bc_{name}") for name, cond in count_of.items()]
-    summary = data.groupBy(*part).agg(F.count("*").alias("_rows"), *aggs)
+    if summary_from is None:
+        aggs += [F.count(F.when(cond, 1)).alias(f"_bc_{name}") for name, cond in count_of.items()]
+        summary = local.groupBy(*part).agg(F.count("*").alias("_rows"), *aggs)
+    else:
+        src = summary_from if b in summary_from.columns else summary_from.withColumn(
+            b, time_bucket(F.col(ts), bucket_seconds))
+        aggs += [F.count_distinct(F.when(cond, F.col(id_col))).alias(f"_bc_{name}") for name, cond in count_of.items()]
+        summary = src.groupBy(*part).agg(F.count("*").alias("_rows"), *aggs)
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *part, F.coalesce(F.sum("_rows").over(wb), F.lit(0)).alias("_earlier_rows"),
@@ -64,7 +79,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], ts: str,
     for n in count_of:
         cols[f"_cnt_{n}"] = F.col(f"_lc_{n}") + F.col(f"_cc_{n}")
     out = out.withColumns(cols)
-    drop = ["_rn", "_earlier_rows", b] + [f"_lp_{c}" for c in last_of] + [f"_cl_{c}" for c in last_of]
+    drop = ["_rn", "_earlier_rows"] + ([] if keep_bucket else [b])
+    drop += [f"_lp_{c}" for c in last_of] + [f"_cl_{c}" for c in last_of]
     drop += [f"_lc_{n}" for n in count_of] + [f"_cc_{n}" for n in count_of]
     return out.drop(*drop)
 
@@ -77,7 +93,7 @@ def sessions(df: DataFrame, keys: list[str], order: list[str], ts: str, gap_seco
     the session)."""
     gap = F.lit(int(gap_seconds * 1_000_000))
     with_prev = ordered_scan(df.withColumn("_t", F.col(ts)), keys, order, ts, last_of=["_t"],
-                             bucket_seconds=bucket_seconds)
+                             bucket_seconds=bucket_seconds, keep_bucket=True)
     starts = with_prev.withColumn(
         "_start", F.when(F.col("_first") | ((F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev__t"))) > gap),
                          F.col(ts)))
@@ -86,4 +102,4 @@ def sessions(df: DataFrame, keys: list[str], order: list[str], ts: str, gap_seco
     marked = starts.drop("_first", "_prev__t", "_t").withColumn("_s", F.col("_start"))
     scanned = ordered_scan(marked, keys, order, ts, last_of=["_s"], bucket_seconds=bucket_seconds)
     return scanned.withColumn("_session", F.coalesce(F.col("_start"), F.col("_prev__s"))).drop(
-        "_start", "_s", "_prev__s", "_first")
+        "_start", "_s", "_prev__s", "_first", "_bucket")
