@@ -33,12 +33,25 @@ class Landed:
     customer_verdict: DataFrame
     receivable_items: DataFrame  # Variant fields
     customer_items: DataFrame  # typed text fields
+    receivable_pages: DataFrame | None = None
+    customer_pages: DataFrame | None = None
 
     @property
     def both_accepted(self) -> DataFrame:
         return _accepted(self.receivable_verdict).select(*RUN_KEYS, "run_at").join(
             _accepted(self.customer_verdict).select(*RUN_KEYS), RUN_KEYS, "left_semi")
 
+    def restricted(self, runs: DataFrame) -> "Landed":
+        """The same runs' verdicts, with items parsed only for ``runs``
+        (account_id, run_id): page bodies of other runs are never read."""
+        keep = runs.select(*RUN_KEYS).distinct()
+        rv = self.receivable_verdict.join(keep, RUN_KEYS, "left_semi")
+        cv = self.customer_verdict.join(keep, RUN_KEYS, "left_semi")
+        return Landed(self.receivable_verdict, self.customer_verdict,
+                      P.accepted_items(self.receivable_pages, rv, P.RECEIVABLE_BODY),
+                      P.customer_items_text(P.accepted_items(self.customer_pages, cv, P.CUSTOMER_BODY)),
+                      self.receivable_pages, self.customer_pages)
+
 
 def _text(name: str) -> F.Column:
     return variant_text(F.col(name))
@@ -63,7 +76,8 @@ def land_customers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 def land(spark: SparkSession, tables_dir: str) -> Landed:
     rv, ri = land_receivables(spark, tables_dir)
     cv, ci = land_customers(spark, tables_dir)
-    return Landed(rv, cv, ri, ci)
+    return Landed(rv, cv, ri, ci, read_table(spark, tables_dir, "receivable_pages"),
+                  read_table(spark, tables_dir, "customer_pages"))
 
 
 def scan_receivable_pages(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from dunning.functions.ids import normalize_id
 from dunning.functions.text import clean_name, fold_name
 from dunning.operators import roster as RO
 from dunning.operators.asof import asof_latest
-from dunning.operators.reports import reconcile
+from dunning.operators.reports import ordered_runs, reconcile
 from dunning.plans import extraction as X
 from dunning.session import materialize
 from dunning.sources.tables import read_table
@@ -151,7 +151,9 @@ def _work(spark: SparkSession, tables_dir: str, latest: bool) -> SyncWork:
     roster.texts = materialize(roster.texts)
     landed = X.land(spark, tables_dir)
     pairs = materialize(latest_pairs(roster, landed) if latest else paired_syncs(roster, landed))
-    return SyncWork(roster, landed, pairs, materialize(X.snapshot_from(landed)))
+    # Only the paired runs' pages are parsed into the snapshot.
+    snapshot = X.snapshot_from(landed.restricted(pairs.select("account_id", "run_id")))
+    return SyncWork(roster, landed, pairs, materialize(snapshot))
 
 
 def flag_delinquent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +278,13 @@ def near_miss_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carry_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notes survive only for debtors who recur between snapshots."""
     work = _work(spark, tables_dir, latest=False)
-    recurring = reconcile(work.snapshot, _runs(work.landed)).filter(F.col("status") == "recurring").select(
+    # Recurrence needs each paired run and the run before it.
+    order = ordered_runs(_runs(work.landed))
+    paired = order.join(work.pairs.select("account_id", "run_id"), ["account_id", "run_id"], "left_semi")
+    needed = paired.select("account_id", "run_id").unionByName(
+        paired.select("account_id", F.col("previous_run_id").alias("run_id")).filter(F.col("run_id").isNotNull()))
+    snapshot = X.snapshot_from(work.landed.restricted(needed))
+    recurring = reconcile(snapshot, _runs(work.landed)).filter(F.col("status") == "recurring").select(
         "account_id", "run_id", F.col("name").alias("title"), F.lit(True).alias("_recurring"))
     recs = work.roster.texts.drop("account_id").join(work.pairs.select(*SYNC_KEYS, "account_id", "run_id"), SYNC_KEYS)
     joined = recs.join(recurring, ["account_id", "run_id", "title"], "left")
