@@ -197,7 +197,10 @@ def lateness(obs: DataFrame, block_rows: int = 1_000_000) -> DataFrame:
     obs_id. Rows are cut into obs_id blocks; a window runs inside each block
     and the running maximum of earlier blocks (one row per block) is carried
     in, so no single task sees the whole feed."""
-    o = obs.dropDuplicates(["obs_id"]).withColumn("_blk", F.floor(F.col("obs_id") / block_rows))
+    blk = F.floor(F.col("obs_id") / block_rows)
+    # Copies share their obs_id, hence their block: one shuffle serves both
+    # the de-duplication and the window.
+    o = obs.withColumn("_blk", blk).repartition("_blk").dropDuplicates(["_blk", "obs_id"])
     w = Window.partitionBy("_blk").orderBy("obs_id").rowsBetween(Window.unboundedPreceding, -1)
     local = o.withColumn("_lm", F.max("ts").over(w))
     blocks = o.groupBy("_blk").agg(F.max("ts").alias("_bm"))
