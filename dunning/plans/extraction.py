@@ -244,3 +244,51 @@ def customer_ref_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.filter(differs).select(
         *ITEM_KEYS, variant_text(F.col("id")).alias("id"), "cliente_id",
         F.col("cliente_nome").alias("embedded_name"), "customer_name")
+
+
+# Reference SQL (DuckDB) for ``run_validation`` over ``receivable_pages``
+# and ``customer_pages`` registered as views by name.
+_PAGE_SUMMARY = """
+{pg} AS (
+  SELECT account_id, run_id, page_no,
+    bool_or(http_status = 200) AS good,
+    bool_or(http_status = 200 AND coalesce(json_array_length(json_extract(body, '$.itens')), 0) = 0) AS empty,
+    max(CASE WHEN http_status = 200 THEN coalesce(json_array_length(json_extract(body, '$.itens')), 0) END) AS n_items,
+    count(DISTINCT CASE WHEN http_status = 200 THEN body END) > 1 AS conflict
+  FROM {table} GROUP BY account_id, run_id, page_no)
+"""
+
+_RUN_VERDICT = """
+SELECT '{source}' AS source, s.account_id, s.run_id,
+  CASE WHEN b.first_bad IS NOT NULL AND b.landed THEN 'failed_page'
+       WHEN b.first_bad IS NOT NULL THEN 'gap'
+       WHEN s.stop_page IS NULL THEN 'no_final_page'
+       WHEN s.conflict THEN 'conflict' ELSE 'accepted' END AS status,
+  CAST(b.first_bad AS INTEGER) AS first_bad_page, s.pages,
+  CASE WHEN b.first_bad IS NULL AND s.stop_page IS NOT NULL AND NOT s.conflict THEN coalesce(s.items, 0) END AS items
+FROM (
+  SELECT r.*,
+    (SELECT sum(n_items) FROM {pg} p WHERE p.account_id = r.account_id AND p.run_id = r.run_id
+       AND p.page_no >= 1 AND p.page_no < r.stop_page) AS items
+  FROM (SELECT account_id, run_id, min(page_no) FILTER (WHERE good AND empty) AS stop_page,
+          count(*) AS pages, bool_or(conflict) AS conflict
+        FROM {pg} GROUP BY account_id, run_id) r
+) s
+LEFT JOIN (
+  SELECT l.account_id, l.run_id, min(k) AS first_bad, arg_min(p.page_no IS NOT NULL, k) AS landed
+  FROM (SELECT account_id, run_id, coalesce(min(page_no) FILTER (WHERE good AND empty), max(page_no) + 1) AS lim
+        FROM {pg} GROUP BY account_id, run_id) l
+  CROSS JOIN LATERAL generate_series(1, l.lim - 1) AS g(k)
+  LEFT JOIN {pg} p ON p.account_id = l.account_id AND p.run_id = l.run_id AND p.page_no = g.k
+  WHERE p.good IS NULL OR NOT p.good
+  GROUP BY l.account_id, l.run_id
+) b ON b.account_id = s.account_id AND b.run_id = s.run_id
+"""
+
+RUN_VALIDATION_SQL = (
+    "WITH " + _PAGE_SUMMARY.format(pg="pg_r", table="receivable_pages") + ","
+    + _PAGE_SUMMARY.format(pg="pg_c", table="customer_pages")
+    + _RUN_VERDICT.format(source="receivables", pg="pg_r")
+    + "UNION ALL"
+    + _RUN_VERDICT.format(source="customers", pg="pg_c")
+)
