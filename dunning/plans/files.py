@@ -284,3 +284,42 @@ SELECT w.watch_group, w.position, w.path, l.last_change_at,
 FROM watch_list w CROSS JOIN r LEFT JOIN l ON w.watch_group = l.watch_group AND w.path = l.path
 WHERE r.ref IS NOT NULL AND (l.last_change_at IS NULL OR l.last_change_at < r.ref - INTERVAL 30 DAY)
 """
+
+FINGERPRINT_FILES_SQL = """
+SELECT w.watch_group, w.position, w.path, c.hash
+FROM watch_list w LEFT JOIN (SELECT path, sha256(content) AS hash FROM file_contents) c ON w.path = c.path
+"""
+
+DUPLICATE_FILE_CONTENTS_SQL = """
+SELECT sha256(content) AS hash, count(DISTINCT path) AS files, max(octet_length(content)) AS length,
+  list_sort(list(DISTINCT path)) AS paths
+FROM file_contents GROUP BY 1 HAVING count(DISTINCT path) >= 2
+"""
+
+FINGERPRINT_DRIFT_SQL = """
+WITH l AS (SELECT watch_group, path, arg_max(hash, (ts, obs_id)) AS h, max(ts) AS t
+           FROM file_observations WHERE hash IS NOT NULL GROUP BY ALL)
+SELECT w.watch_group, w.position, w.path, c.hash AS fingerprint, l.h AS last_observed_hash, l.t AS last_observed_at,
+  CASE WHEN l.h IS NULL THEN 'never_observed' WHEN l.h = c.hash THEN 'match' ELSE 'drift' END AS status
+FROM watch_list w JOIN (SELECT path, sha256(content) AS hash FROM file_contents) c ON w.path = c.path
+LEFT JOIN l ON l.watch_group = w.watch_group AND l.path = w.path
+"""
+
+CONTENT_REVERTS_SQL = _DEDUPED_ORDERED + """,
+f AS (SELECT watch_group, path, hash, min((ts, obs_id)) AS first FROM s WHERE hash IS NOT NULL GROUP BY ALL)
+SELECT c.obs_id, c.watch_group, c.path, c.ts, c.hash, f.first[1] AS first_seen_at, c.previous_hash AS reverted_from
+FROM c JOIN f ON c.watch_group = f.watch_group AND c.path = f.path AND c.hash = f.hash
+WHERE f.first < (c.ts, c.obs_id)
+"""
+
+DEBOUNCE_CHANGES_SQL = _DEDUPED_ORDERED + """,
+t AS (SELECT watch_group, scan_id, max(ts) AS noticed_at FROM c GROUP BY ALL),
+g AS (SELECT *, CASE WHEN lag(noticed_at) OVER w IS NULL
+                      OR noticed_at > lag(noticed_at) OVER w + INTERVAL 10 SECOND THEN 1 ELSE 0 END AS start
+      FROM t WINDOW w AS (PARTITION BY watch_group ORDER BY noticed_at, scan_id)),
+b AS (SELECT *, sum(start) OVER (PARTITION BY watch_group ORDER BY noticed_at, scan_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM g)
+SELECT watch_group, max(noticed_at) + INTERVAL 10 SECOND AS fire_at, min(noticed_at) AS first_trigger_at,
+  count(*) AS triggers
+FROM b GROUP BY watch_group, burst
+"""
