@@ -323,3 +323,32 @@ SELECT watch_group, max(noticed_at) + INTERVAL 10 SECOND AS fire_at, min(noticed
   count(*) AS triggers
 FROM b GROUP BY watch_group, burst
 """
+
+THROTTLE_REFRESHES_SQL = _DEDUPED_ORDERED.replace("WITH o AS", "WITH RECURSIVE o AS", 1) + """,
+t AS (SELECT watch_group, noticed_at,
+        row_number() OVER (PARTITION BY watch_group ORDER BY noticed_at, scan_id) AS rn
+      FROM (SELECT watch_group, scan_id, max(ts) AS noticed_at FROM c GROUP BY ALL)),
+r AS (
+  SELECT watch_group, rn, CAST(NULL AS TIMESTAMPTZ) AS last_fire, noticed_at + INTERVAL 10 SECOND AS pending,
+    noticed_at AS first, 1 AS n, CAST(NULL AS TIMESTAMPTZ) AS fire_at, CAST(NULL AS TIMESTAMPTZ) AS fire_first,
+    CAST(NULL AS BIGINT) AS fire_n
+  FROM t WHERE rn = 1
+  UNION ALL
+  SELECT t.watch_group, t.rn,
+    CASE WHEN t.noticed_at > r.pending THEN r.pending ELSE r.last_fire END,
+    CASE WHEN (CASE WHEN t.noticed_at > r.pending THEN r.pending ELSE r.last_fire END) IS NULL
+         THEN t.noticed_at + INTERVAL 10 SECOND
+         ELSE greatest(t.noticed_at + INTERVAL 10 SECOND,
+                       (CASE WHEN t.noticed_at > r.pending THEN r.pending ELSE r.last_fire END) + INTERVAL 60 SECOND) END,
+    CASE WHEN t.noticed_at > r.pending THEN t.noticed_at ELSE r.first END,
+    CASE WHEN t.noticed_at > r.pending THEN 1 ELSE r.n + 1 END,
+    CASE WHEN t.noticed_at > r.pending THEN r.pending END,
+    CASE WHEN t.noticed_at > r.pending THEN r.first END,
+    CASE WHEN t.noticed_at > r.pending THEN r.n END
+  FROM r JOIN t ON t.watch_group = r.watch_group AND t.rn = r.rn + 1
+)
+SELECT watch_group, fire_at, fire_first AS first_trigger_at, fire_n AS triggers FROM r WHERE fire_at IS NOT NULL
+UNION ALL
+SELECT watch_group, pending, first, n FROM r
+WHERE (watch_group, rn) IN (SELECT watch_group, max(rn) FROM t GROUP BY ALL)
+"""
