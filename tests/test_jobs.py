@@ -60,3 +60,25 @@ def test_history_merges_equal_the_rebuild(spark):
         if n == 2:
             hist = materialize(H.merge_run_into_history(hist, values, step))  # merging twice changes nothing
     assert sorted(map(tuple, hist.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_settlement_scores_beat_a_constant_on_held_out_runs(spark, folder):
+    from pyspark.sql import functions as F
+
+    from dunning.plans import history as H
+
+    snap, runs = H._snapshot_runs(spark, data_dir(folder))
+    labelled = H.settlement_labels(H._features(snap, runs))
+    last = labelled.groupBy("account_id").agg(F.max("run_no").alias("_held"))
+    split = labelled.join(last, "account_id")
+    train = split.filter(F.col("run_no") < F.col("_held"))
+    test = split.filter(F.col("run_no") == F.col("_held"))
+    scored = H.score_settlement(H.fit_settlement(train), test).join(
+        test.select("account_id", "run_id", "ID", "settled"), ["account_id", "run_id", "ID"])
+    base = train.agg(F.avg(F.col("settled").cast("double"))).collect()[0][0]
+    err = scored.agg(
+        F.avg((F.col("score") - F.col("settled").cast("double")) ** 2).alias("model"),
+        F.avg((F.lit(base) - F.col("settled").cast("double")) ** 2).alias("constant")).collect()[0]
+    assert scored.count() > 0
+    assert err["model"] <= err["constant"]
