@@ -151,9 +151,10 @@ def _work(spark: SparkSession, tables_dir: str, latest: bool) -> SyncWork:
     roster.texts = materialize(roster.texts)
     landed = X.land(spark, tables_dir)
     pairs = materialize(latest_pairs(roster, landed) if latest else paired_syncs(roster, landed))
-    # Only the paired runs' pages are parsed into the snapshot.
+    # Only the paired runs' pages are parsed, and the roster steps read only
+    # the debtor names, so amounts and dates are never parsed here.
     snapshot = X.snapshot_from(landed.restricted(pairs.select("account_id", "run_id")))
-    return SyncWork(roster, landed, pairs, materialize(snapshot))
+    return SyncWork(roster, landed, pairs, materialize(snapshot.select("account_id", "run_id", "Nome")))
 
 
 def flag_delinquent(spark: SparkSession, tables_dir: str) -> DataFrame:
