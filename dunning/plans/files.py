@@ -10,6 +10,7 @@ from dunning.functions.dates import utc_date
 from dunning.functions.text import base_name, folder_name
 from dunning.operators import changes as C
 from dunning.operators.graph import connected_components
+from dunning.sources.files import fingerprints
 from dunning.sources.tables import read_table
 
 PATH_KEYS = C.PATH_KEYS
@@ -95,8 +96,7 @@ def content_reverts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    contents = read_table(spark, tables_dir, "file_contents")
-    return contents.select("path", F.sha2("content", 256).alias("hash"), F.octet_length("content").alias("length"))
+    return fingerprints(read_table(spark, tables_dir, "file_contents"))
 
 
 def fingerprint_files(spark: SparkSession, tables_dir: str) -> DataFrame:
