@@ -28,7 +28,7 @@ def test_change_examples(spark, hashes, positions):
 
 
 def brute_changes(rows):
-    """Reference: per path in (ts, obs_id) order, copies counted once."""
+    """Brute force: per path in (ts, obs_id) order, copies counted once."""
     seen, out = {}, set()
     for obs_id, group, _, path, _, ts, h in sorted(set(rows), key=lambda r: (r[1], r[3], r[5], r[0])):
         key = (group, path)

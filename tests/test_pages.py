@@ -13,6 +13,7 @@ from dunning.sources.tables import PAGE_SCHEMA, table_path
 T0 = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
 
+# Pages, customers, names and tax ids below are made up for the tests.
 def item(i: int, **extra) -> dict:
     return {"id": f"r{i}", "status": "ATRASADO", "valor_total": 10.5 + i, "data_vencimento": "2024-01-10",
             "nao_pago": "R$ 1.000,50", "pago": 0, "cliente": {"id": "c1", "nome": "Ana"}, **extra}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dunning.operators import roster as RO
 from tests.conftest import rows
 
+# Roster records and debtor names below are made up for the tests.
 PAIR = [("db1", 7, 1, 100)]
 TEXTS_DDL = "database_id string, sync_id long, seq int, record_id string, raw_title string, title string, " \
             "flag string, note string"
