@@ -82,3 +82,25 @@ def test_settlement_scores_beat_a_constant_on_held_out_runs(spark, folder):
         F.avg((F.lit(base) - F.col("settled").cast("double")) ** 2).alias("constant")).collect()[0]
     assert scored.count() > 0
     assert err["model"] <= err["constant"]
+
+
+def test_delinquency_sync_writes_its_tables(spark):
+    import json
+    import os
+    import tempfile
+
+    from dunning.plans import roster as RO
+
+    out = os.path.join(tempfile.mkdtemp(prefix="sync-"), "out")
+    folder = data_dir("sf0.001")
+    rows = RO.delinquency_sync(spark, folder, out_dir=out)
+    version = spark.read.parquet(f"{out}/roster")
+    assert version.count() == rows.count()
+    outbox = spark.read.json(f"{out}/outbox").collect()
+    expected = RO.roster_outbox(spark, folder).collect()
+    assert len(outbox) == len(expected) == rows.filter("action in ('updated', 'created')").count()
+    for r in outbox:
+        body = json.loads(r["payload"])
+        assert "Inadimplente?" in body and (("parent" in body) == (r["op"] == "create"))
+    summary = spark.read.parquet(f"{out}/sync_summary").collect()
+    assert len(summary) == rows.select("database_id").distinct().count()
