@@ -324,7 +324,7 @@ SELECT watch_group, max(noticed_at) + INTERVAL 10 SECOND AS fire_at, min(noticed
 FROM b GROUP BY watch_group, burst
 """
 
-THROTTLE_REFRESHES_SQL = _DEDUPED_ORDERED.replace("WITH o AS", "WITH RECURSIVE o AS", 1) + """,
+_THROTTLE_CTES = _DEDUPED_ORDERED.replace("WITH o AS", "WITH RECURSIVE o AS", 1) + """,
 t AS (SELECT watch_group, noticed_at,
         row_number() OVER (PARTITION BY watch_group ORDER BY noticed_at, scan_id) AS rn
       FROM (SELECT watch_group, scan_id, max(ts) AS noticed_at FROM c GROUP BY ALL)),
@@ -346,9 +346,27 @@ r AS (
     CASE WHEN t.noticed_at > r.pending THEN r.first END,
     CASE WHEN t.noticed_at > r.pending THEN r.n END
   FROM r JOIN t ON t.watch_group = r.watch_group AND t.rn = r.rn + 1
+),
+fires AS (
+  SELECT watch_group, fire_at, fire_first AS first_trigger_at, fire_n AS triggers FROM r WHERE fire_at IS NOT NULL
+  UNION ALL
+  SELECT watch_group, pending, first, n FROM r
+  WHERE (watch_group, rn) IN (SELECT watch_group, max(rn) FROM t GROUP BY ALL)
 )
-SELECT watch_group, fire_at, fire_first AS first_trigger_at, fire_n AS triggers FROM r WHERE fire_at IS NOT NULL
-UNION ALL
-SELECT watch_group, pending, first, n FROM r
-WHERE (watch_group, rn) IN (SELECT watch_group, max(rn) FROM t GROUP BY ALL)
+"""
+
+THROTTLE_REFRESHES_SQL = _THROTTLE_CTES + """
+SELECT watch_group, fire_at, first_trigger_at, triggers FROM fires
+"""
+
+WATCH_GROUP_ACTIVITY_SQL = _THROTTLE_CTES + """,
+obs_days AS (
+  SELECT s.watch_group, CAST(timezone('UTC', s.ts) AS DATE) AS day, count(DISTINCT s.scan_id) AS scans,
+    count(*) AS observations, count(*) FILTER (WHERE s.hash IS NULL) AS unreadable, count(c.obs_id) AS changes
+  FROM s LEFT JOIN c ON s.obs_id = c.obs_id GROUP BY ALL),
+fire_days AS (SELECT watch_group, CAST(timezone('UTC', fire_at) AS DATE) AS day, count(*) AS fires FROM fires GROUP BY ALL)
+SELECT coalesce(o.watch_group, f.watch_group) AS watch_group, coalesce(o.day, f.day) AS day,
+  coalesce(o.scans, 0) AS scans, coalesce(o.observations, 0) AS observations,
+  coalesce(o.unreadable, 0) AS unreadable, coalesce(o.changes, 0) AS changes, coalesce(f.fires, 0) AS fires
+FROM obs_days o FULL OUTER JOIN fire_days f ON o.watch_group = f.watch_group AND o.day = f.day
 """
