@@ -370,3 +370,10 @@ SELECT coalesce(o.watch_group, f.watch_group) AS watch_group, coalesce(o.day, f.
   coalesce(o.unreadable, 0) AS unreadable, coalesce(o.changes, 0) AS changes, coalesce(f.fires, 0) AS fires
 FROM obs_days o FULL OUTER JOIN fire_days f ON o.watch_group = f.watch_group AND o.day = f.day
 """
+
+APPROX_TOP_CHANGED_PATHS_SQL = _DEDUPED_ORDERED + """,
+k AS (SELECT watch_group, path, count(*) AS changes_approx FROM c GROUP BY ALL)
+SELECT watch_group, path, changes_approx FROM k
+WHERE changes_approx >= 0.05 * (SELECT count(*) FROM c)
+ORDER BY changes_approx DESC, watch_group, path LIMIT 20
+"""
