@@ -292,3 +292,51 @@ RUN_VALIDATION_SQL = (
     + "UNION ALL"
     + _RUN_VERDICT.format(source="customers", pg="pg_c")
 )
+
+
+# Reference SQL (DuckDB) for the customer item scan and the jobs over it.
+# Unicode white space for stripping: controls, NEL and the separators.
+_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+_CUSTOMER_ITEMS = "WITH " + _PAGE_SUMMARY.format(pg="pg", table="customer_pages") + """,
+acc AS (
+  SELECT r.account_id, r.run_id, r.stop_page FROM (
+    SELECT account_id, run_id, min(page_no) FILTER (WHERE good AND empty) AS stop_page,
+      coalesce(min(page_no) FILTER (WHERE good AND empty), max(page_no) + 1) AS lim, bool_or(conflict) AS conflict
+    FROM pg GROUP BY account_id, run_id) r
+  WHERE r.stop_page IS NOT NULL AND NOT r.conflict
+    AND NOT EXISTS (SELECT 1 FROM generate_series(1, r.lim - 1) g(k)
+                    LEFT JOIN pg ON pg.account_id = r.account_id AND pg.run_id = r.run_id AND pg.page_no = g.k
+                    WHERE pg.good IS NULL OR NOT pg.good)),
+bodies AS (
+  SELECT DISTINCT p.account_id, p.run_id, p.page_no, p.body FROM customer_pages p
+  JOIN acc ON p.account_id = acc.account_id AND p.run_id = acc.run_id
+  WHERE p.http_status = 200 AND p.page_no >= 1 AND p.page_no < acc.stop_page),
+items AS (
+  SELECT b.account_id, b.run_id, b.page_no, CAST(i AS INTEGER) AS item_pos,
+    json_extract(b.body, '$.itens[' || i || ']') AS it
+  FROM bodies b, range(0, CAST(coalesce(json_array_length(json_extract(b.body, '$.itens')), 0) AS BIGINT)) r(i)),
+scan AS (
+  SELECT account_id, run_id, page_no, item_pos,
+    json_extract_string(it, '$.uuid') AS uuid, json_extract_string(it, '$.nome') AS nome,
+    json_extract_string(it, '$.documento') AS documento,
+    CASE WHEN json_type(it, '$.ativo') = 'BOOLEAN' THEN CAST(json_extract(it, '$.ativo') AS BOOLEAN) END AS ativo,
+    json_extract_string(it, '$.tipo_perfil') AS tipo_perfil, json_extract_string(it, '$.email') AS email
+  FROM items)
+"""
+
+SCAN_CUSTOMER_PAGES_SQL = _CUSTOMER_ITEMS + "SELECT * FROM scan"
+
+FILTER_CUSTOMERS_SQL = _CUSTOMER_ITEMS + "SELECT * FROM scan WHERE tipo_perfil = 'CLIENTE'"
+
+CLEAN_NAMES_SQL = _CUSTOMER_ITEMS + f"""
+SELECT account_id, run_id, page_no, item_pos, uuid, name FROM (
+  SELECT *, regexp_replace(nome, '^{_WS}+|{_WS}+$', '', 'g') AS name FROM scan) WHERE name <> ''
+"""
+
+NAMESAKE_REPORT_SQL = _CUSTOMER_ITEMS + f"""
+SELECT account_id, run_id, name, count(DISTINCT uuid) AS customers, list_sort(list(DISTINCT uuid)) AS uuids FROM (
+  SELECT *, regexp_replace(nome, '^{_WS}+|{_WS}+$', '', 'g') AS name FROM scan WHERE tipo_perfil = 'CLIENTE')
+WHERE name <> '' AND uuid IS NOT NULL
+GROUP BY account_id, run_id, name HAVING count(DISTINCT uuid) >= 2
+"""
