@@ -297,8 +297,11 @@ RUN_VALIDATION_SQL = (
 # Reference SQL (DuckDB) for the customer item scan and the jobs over it.
 # Unicode white space for stripping: controls, NEL and the separators.
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+# The accepted ISO form: date, optional 'T' or space and time, optional zone.
+_ISO_RE2 = (r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?))?"
+            r"(Z|[+-][0-9]{2}:[0-9]{2})?")
 
-_CUSTOMER_ITEMS = "WITH " + _PAGE_SUMMARY.format(pg="pg", table="customer_pages") + """,
+_ITEMS = """,
 acc AS (
   SELECT r.account_id, r.run_id, r.stop_page FROM (
     SELECT account_id, run_id, min(page_no) FILTER (WHERE good AND empty) AS stop_page,
@@ -309,13 +312,21 @@ acc AS (
                     LEFT JOIN pg ON pg.account_id = r.account_id AND pg.run_id = r.run_id AND pg.page_no = g.k
                     WHERE pg.good IS NULL OR NOT pg.good)),
 bodies AS (
-  SELECT DISTINCT p.account_id, p.run_id, p.page_no, p.body FROM customer_pages p
+  SELECT DISTINCT p.account_id, p.run_id, p.page_no, p.body FROM {table} p
   JOIN acc ON p.account_id = acc.account_id AND p.run_id = acc.run_id
   WHERE p.http_status = 200 AND p.page_no >= 1 AND p.page_no < acc.stop_page),
 items AS (
   SELECT b.account_id, b.run_id, b.page_no, CAST(i AS INTEGER) AS item_pos,
     json_extract(b.body, '$.itens[' || i || ']') AS it
-  FROM bodies b, range(0, CAST(coalesce(json_array_length(json_extract(b.body, '$.itens')), 0) AS BIGINT)) r(i)),
+  FROM bodies b, range(0, CAST(coalesce(json_array_length(json_extract(b.body, '$.itens')), 0) AS BIGINT)) r(i))
+"""
+
+
+def _items_sql(table: str) -> str:
+    return "WITH " + _PAGE_SUMMARY.format(pg="pg", table=table) + _ITEMS.replace("{table}", table)
+
+
+_CUSTOMER_ITEMS = _items_sql("customer_pages") + """,
 scan AS (
   SELECT account_id, run_id, page_no, item_pos,
     json_extract_string(it, '$.uuid') AS uuid, json_extract_string(it, '$.nome') AS nome,
@@ -340,3 +351,35 @@ SELECT account_id, run_id, name, count(DISTINCT uuid) AS customers, list_sort(li
 WHERE name <> '' AND uuid IS NOT NULL
 GROUP BY account_id, run_id, name HAVING count(DISTINCT uuid) >= 2
 """
+
+_RECEIVABLE_ITEMS = _items_sql("receivable_pages")
+
+_DUE = f"""
+CASE WHEN regexp_full_match(d, '{_ISO_RE2}')
+      AND (regexp_extract(d, '{_ISO_RE2}', 2) = ''
+           OR TRY_CAST(regexp_extract(d, '{_ISO_RE2}', 1) || ' ' || regexp_extract(d, '{_ISO_RE2}', 2) AS TIMESTAMP) IS NOT NULL)
+     THEN TRY_CAST(regexp_extract(d, '{_ISO_RE2}', 1) AS DATE) END"""
+
+FLATTEN_CUSTOMER_REF_SQL = _RECEIVABLE_ITEMS + """
+SELECT account_id, run_id, page_no, item_pos, json_extract_string(it, '$.id') AS id,
+  CASE WHEN json_type(it, '$.cliente') = 'OBJECT' THEN json_extract_string(it, '$.cliente.id')
+       ELSE json_extract_string(it, '$.cliente') END AS cliente_id,
+  CASE WHEN json_type(it, '$.cliente') = 'OBJECT' THEN json_extract_string(it, '$.cliente.nome')
+       ELSE json_extract_string(it, '$.cliente') END AS cliente_nome
+FROM items
+"""
+
+PARSE_DUE_DATES_SQL = _RECEIVABLE_ITEMS + f"""
+SELECT account_id, run_id, page_no, item_pos, id, d AS due_raw, {_DUE} AS due_date FROM (
+  SELECT *, json_extract_string(it, '$.id') AS id, json_extract_string(it, '$.data_vencimento') AS d FROM items)
+"""
+
+FILTER_OVERDUE_SQL = _RECEIVABLE_ITEMS + f""",
+run_dates AS (SELECT account_id, run_id, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS run_date
+              FROM receivable_pages WHERE http_status = 200 GROUP BY ALL),
+parsed AS (SELECT i.*, json_extract_string(it, '$.id') AS id, json_extract_string(it, '$.status') AS status,
+             json_extract_string(it, '$.data_vencimento') AS d, r.run_date
+           FROM items i JOIN run_dates r ON i.account_id = r.account_id AND i.run_id = r.run_id)
+SELECT account_id, run_id, page_no, item_pos, id, due_date, run_date FROM (SELECT *, {_DUE} AS due_date FROM parsed)
+WHERE status = 'ATRASADO' AND (due_date IS NULL OR due_date BETWEEN DATE '2018-01-01' AND run_date)
+"""
