@@ -383,3 +383,20 @@ parsed AS (SELECT i.*, json_extract_string(it, '$.id') AS id, json_extract_strin
 SELECT account_id, run_id, page_no, item_pos, id, due_date, run_date FROM (SELECT *, {_DUE} AS due_date FROM parsed)
 WHERE status = 'ATRASADO' AND (due_date IS NULL OR due_date BETWEEN DATE '2018-01-01' AND run_date)
 """
+
+
+def _money_sql(raw: str) -> str:
+    stripped = f"regexp_replace(replace({raw}, 'R$', ''), '^{_WS}+|{_WS}+$', '', 'g')"
+    text = f"(CASE WHEN contains({stripped}, ',') THEN replace(replace({stripped}, '.', ''), ',', '.') ELSE {stripped} END)"
+    return (f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({text} AS DECIMAL(18,2)) END")
+
+
+CLEAN_MONEY_SQL = _RECEIVABLE_ITEMS + f"""
+SELECT account_id, run_id, page_no, item_pos, id, {_money_sql("total_raw")} AS total,
+  {_money_sql("nao_pago_raw")} AS nao_pago, {_money_sql("pago_raw")} AS pago
+FROM (SELECT account_id, run_id, page_no, item_pos, json_extract_string(it, '$.id') AS id,
+        coalesce(json_extract_string(it, '$.valor_total'), json_extract_string(it, '$.total')) AS total_raw,
+        json_extract_string(it, '$.nao_pago') AS nao_pago_raw, json_extract_string(it, '$.pago') AS pago_raw
+      FROM items)
+"""
