@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -400,3 +401,55 @@ FROM (SELECT account_id, run_id, page_no, item_pos, json_extract_string(it, '$.i
         json_extract_string(it, '$.nao_pago') AS nao_pago_raw, json_extract_string(it, '$.pago') AS pago_raw
       FROM items)
 """
+
+
+def _item_ctes(table: str, suffix: str) -> str:
+    """Page summary, accepted runs, bodies and items of one page table, with
+    CTE names suffixed so both tables fit in one query."""
+    text = _PAGE_SUMMARY.format(pg="pg", table=table) + _ITEMS.replace("{table}", table)
+    return re.sub(r"\b(pg|acc|bodies|items)\b", lambda m: f"{m.group(1)}_{suffix}", text)
+
+
+def _instant_sql(raw: str) -> str:
+    day = f"regexp_extract({raw}, '{_ISO_RE2}', 1)"
+    clock = f"regexp_extract({raw}, '{_ISO_RE2}', 2)"
+    zone = f"regexp_extract({raw}, '{_ISO_RE2}', 3)"
+    return (f"CASE WHEN regexp_full_match({raw}, '{_ISO_RE2}') AND TRY_CAST({day} AS DATE) IS NOT NULL THEN "
+            f"TRY_CAST({day} || ' ' || (CASE WHEN {clock} = '' THEN '00:00:00' WHEN length({clock}) = 5 "
+            f"THEN {clock} || ':00' ELSE {clock} END) || (CASE WHEN {zone} IN ('', 'Z') THEN '+00:00' ELSE {zone} END) "
+            f"AS TIMESTAMPTZ) END")
+
+
+_SNAPSHOT_CTES = ("WITH " + _item_ctes("receivable_pages", "r").lstrip() + ", "
+                  + _item_ctes("customer_pages", "c").lstrip() + f""",
+both_runs AS (SELECT account_id, run_id FROM acc_r INTERSECT SELECT account_id, run_id FROM acc_c),
+run_dates AS (SELECT account_id, run_id, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS run_date
+              FROM receivable_pages WHERE http_status = 200 GROUP BY ALL),
+rec AS (
+  SELECT i.account_id, i.run_id, json_extract_string(it, '$.id') AS ID, json_extract_string(it, '$.status') AS Status,
+    coalesce(json_extract_string(it, '$.valor_total'), json_extract_string(it, '$.total')) AS total_raw,
+    json_extract_string(it, '$.descricao') AS Descricao, json_extract_string(it, '$.data_vencimento') AS d,
+    json_extract_string(it, '$.status_traduzido') AS Status_Traduzido,
+    json_extract_string(it, '$.nao_pago') AS nao_pago_raw, json_extract_string(it, '$.pago') AS pago_raw,
+    json_extract_string(it, '$.data_criacao') AS criacao, json_extract_string(it, '$.data_alteracao') AS alteracao,
+    CASE WHEN json_type(it, '$.cliente') = 'OBJECT' THEN json_extract_string(it, '$.cliente.id')
+         ELSE json_extract_string(it, '$.cliente') END AS Cliente_ID, r.run_date
+  FROM items_r i JOIN both_runs USING (account_id, run_id) JOIN run_dates r USING (account_id, run_id)),
+overdue AS (SELECT *, {_DUE} AS due FROM rec),
+cus AS (
+  SELECT i.account_id, i.run_id, json_extract_string(it, '$.uuid') AS uuid, json_extract_string(it, '$.nome') AS nome,
+    json_extract_string(it, '$.documento') AS documento,
+    CASE WHEN json_type(it, '$.ativo') = 'BOOLEAN' THEN CAST(json_extract(it, '$.ativo') AS BOOLEAN) END AS ativo
+  FROM items_c i JOIN both_runs USING (account_id, run_id)
+  WHERE json_extract_string(it, '$.tipo_perfil') = 'CLIENTE'),
+snapshot AS (
+  SELECT o.account_id, o.run_id, o.ID, o.Status, {_money_sql("o.total_raw")} AS Total, o.Descricao,
+    o.due AS Data_Vencimento, o.Status_Traduzido, {_money_sql("o.nao_pago_raw")} AS Nao_Pago,
+    {_money_sql("o.pago_raw")} AS Pago, {_instant_sql("o.criacao")} AS Data_Criacao,
+    {_instant_sql("o.alteracao")} AS Data_Alteracao, o.Cliente_ID, c.nome AS Nome, c.documento AS Documento,
+    CASE WHEN c.ativo THEN 'true' WHEN NOT c.ativo THEN 'false' END AS Ativo
+  FROM overdue o LEFT JOIN cus c ON o.account_id = c.account_id AND o.run_id = c.run_id AND o.Cliente_ID = c.uuid
+  WHERE o.Status = 'ATRASADO' AND (o.due IS NULL OR o.due BETWEEN DATE '2018-01-01' AND o.run_date))
+""")
+
+RECEIVABLES_SNAPSHOT_SQL = _SNAPSHOT_CTES + "SELECT * FROM snapshot"

@@ -159,3 +159,84 @@ def approx_unpaid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.join(q, RUN_KEYS, "left").select(
         *RUN_KEYS, F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         *[F.col("qs").getItem(i).cast("decimal(18,2)").alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
+
+
+# Reference SQL (DuckDB) over the landed page tables, built on the snapshot's
+# reference SQL; each states what the job of the same name returns.
+_S = X._SNAPSHOT_CTES
+_RUNS = """,
+runs AS (SELECT b.account_id, b.run_id, r.run_date, r.run_at,
+           row_number() OVER (PARTITION BY b.account_id ORDER BY r.run_at, b.run_id) AS run_no
+         FROM both_runs b JOIN (SELECT account_id, run_id, min(fetched_at) AS run_at,
+                                  CAST(timezone('UTC', min(fetched_at)) AS DATE) AS run_date
+                                FROM receivable_pages WHERE http_status = 200 GROUP BY ALL) r
+           USING (account_id, run_id))
+"""
+
+OUTSTANDING_BY_CUSTOMER_SQL = _S + """
+SELECT account_id, run_id, Cliente_ID, count(*) AS receivables, sum(Total) AS total, sum(Pago) AS pago,
+  sum(Nao_Pago) AS nao_pago, min(Data_Vencimento) AS oldest_due
+FROM snapshot GROUP BY account_id, run_id, Cliente_ID
+"""
+
+PIVOT_OUTSTANDING_SQL = _S + """
+SELECT account_id, run_id, Nome, CAST(year(Data_Vencimento) AS INTEGER) AS due_year,
+  sum(Nao_Pago) FILTER (WHERE quarter(Data_Vencimento) = 1) AS q1,
+  sum(Nao_Pago) FILTER (WHERE quarter(Data_Vencimento) = 2) AS q2,
+  sum(Nao_Pago) FILTER (WHERE quarter(Data_Vencimento) = 3) AS q3,
+  sum(Nao_Pago) FILTER (WHERE quarter(Data_Vencimento) = 4) AS q4
+FROM snapshot WHERE Data_Vencimento IS NOT NULL GROUP BY account_id, run_id, Nome, year(Data_Vencimento)
+"""
+
+AGING_BUCKETS_SQL = _S + _RUNS + """
+SELECT account_id, run_id, bucket, count(*) AS receivables, sum(Nao_Pago) AS nao_pago FROM (
+  SELECT s.*, CASE WHEN s.Data_Vencimento IS NULL THEN 'unknown'
+    WHEN r.run_date - s.Data_Vencimento <= 0 THEN 'not_due' WHEN r.run_date - s.Data_Vencimento <= 30 THEN '1-30'
+    WHEN r.run_date - s.Data_Vencimento <= 60 THEN '31-60' WHEN r.run_date - s.Data_Vencimento <= 90 THEN '61-90'
+    WHEN r.run_date - s.Data_Vencimento <= 180 THEN '91-180' WHEN r.run_date - s.Data_Vencimento <= 365 THEN '181-365'
+    ELSE '>365' END AS bucket
+  FROM snapshot s JOIN runs r USING (account_id, run_id))
+GROUP BY account_id, run_id, bucket
+"""
+
+OUTSTANDING_ROLLUP_SQL = _S + """
+SELECT account_id, run_id, 'quarter' AS level, CAST(year(Data_Vencimento) AS INTEGER) AS due_year,
+  CAST(quarter(Data_Vencimento) AS INTEGER) AS due_quarter, count(*) AS receivables, sum(Nao_Pago) AS nao_pago
+FROM snapshot WHERE Data_Vencimento IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT account_id, run_id, 'year', CAST(year(Data_Vencimento) AS INTEGER), NULL, count(*), sum(Nao_Pago)
+FROM snapshot WHERE Data_Vencimento IS NOT NULL GROUP BY account_id, run_id, year(Data_Vencimento)
+UNION ALL
+SELECT account_id, run_id, 'run', NULL, NULL, count(*), sum(Nao_Pago) FROM snapshot GROUP BY account_id, run_id
+"""
+
+TOP_DEBTORS_SQL = _S + """
+SELECT account_id, run_id, CAST(rank AS INTEGER) AS rank, Cliente_ID, Nome, owed, receivables FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, run_id ORDER BY owed DESC, Cliente_ID) AS rank FROM (
+    SELECT account_id, run_id, Cliente_ID, min(Nome) AS Nome, sum(Nao_Pago) AS owed, count(*) AS receivables
+    FROM snapshot WHERE Cliente_ID IS NOT NULL GROUP BY ALL) WHERE owed IS NOT NULL)
+WHERE rank <= 10
+"""
+
+OUTSTANDING_TREND_SQL = _S + _RUNS + """
+SELECT account_id, run_id, run_date, receivables, debtors, nao_pago,
+  nao_pago - lag(nao_pago) OVER (PARTITION BY account_id ORDER BY run_at, run_id) AS change
+FROM (SELECT r.account_id, r.run_id, r.run_date, r.run_at, count(s.account_id) AS receivables,
+        count(DISTINCT s.Cliente_ID) AS debtors, CAST(coalesce(sum(s.Nao_Pago), 0) AS DECIMAL(28,2)) AS nao_pago
+      FROM runs r LEFT JOIN snapshot s USING (account_id, run_id) GROUP BY ALL)
+"""
+
+RECONCILE_SNAPSHOTS_SQL = _S + _RUNS + f""",
+names AS (SELECT DISTINCT account_id, run_id, name FROM (
+  SELECT account_id, run_id, regexp_replace(Nome, '^{X._WS}+|{X._WS}+$', '', 'g') AS name FROM snapshot)
+  WHERE name <> ''),
+pairs AS (SELECT c.account_id, c.run_id, p.run_id AS previous_run_id FROM runs c
+          JOIN runs p ON c.account_id = p.account_id AND p.run_no = c.run_no - 1),
+cur AS (SELECT p.*, n.name FROM pairs p JOIN names n ON n.account_id = p.account_id AND n.run_id = p.run_id),
+prev AS (SELECT p.*, n.name FROM pairs p JOIN names n ON n.account_id = p.account_id AND n.run_id = p.previous_run_id)
+SELECT coalesce(c.account_id, v.account_id) AS account_id, coalesce(c.run_id, v.run_id) AS run_id,
+  coalesce(c.previous_run_id, v.previous_run_id) AS previous_run_id, coalesce(c.name, v.name) AS name,
+  CASE WHEN c.name IS NOT NULL AND v.name IS NOT NULL THEN 'recurring' WHEN c.name IS NOT NULL THEN 'new'
+       ELSE 'absent' END AS status
+FROM cur c FULL OUTER JOIN prev v ON c.account_id = v.account_id AND c.run_id = v.run_id AND c.name = v.name
+"""
