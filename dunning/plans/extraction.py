@@ -453,3 +453,36 @@ snapshot AS (
 """)
 
 RECEIVABLES_SNAPSHOT_SQL = _SNAPSHOT_CTES + "SELECT * FROM snapshot"
+
+_BOTH_ITEMS = ("WITH " + _item_ctes("receivable_pages", "r").lstrip() + ", "
+               + _item_ctes("customer_pages", "c").lstrip() + """,
+both_runs AS (SELECT account_id, run_id FROM acc_r INTERSECT SELECT account_id, run_id FROM acc_c),
+ref AS (
+  SELECT i.account_id, i.run_id, i.page_no, i.item_pos, json_extract_string(it, '$.id') AS id,
+    json_type(it, '$.cliente') = 'OBJECT' AS is_obj,
+    CASE WHEN json_type(it, '$.cliente') = 'OBJECT' THEN json_extract_string(it, '$.cliente.id')
+         ELSE json_extract_string(it, '$.cliente') END AS cliente_id,
+    CASE WHEN json_type(it, '$.cliente') = 'OBJECT' THEN json_extract_string(it, '$.cliente.nome')
+         ELSE json_extract_string(it, '$.cliente') END AS cliente_nome
+  FROM items_r i JOIN both_runs USING (account_id, run_id)),
+cus AS (
+  SELECT i.account_id, i.run_id, json_extract_string(it, '$.uuid') AS uuid, json_extract_string(it, '$.nome') AS nome,
+    json_extract_string(it, '$.documento') AS documento,
+    CASE WHEN json_type(it, '$.ativo') = 'BOOLEAN' THEN CAST(json_extract(it, '$.ativo') AS BOOLEAN) END AS ativo
+  FROM items_c i JOIN both_runs USING (account_id, run_id)
+  WHERE json_extract_string(it, '$.tipo_perfil') = 'CLIENTE')
+""")
+
+ENRICH_RECEIVABLES_SQL = _BOTH_ITEMS + """
+SELECT r.account_id, r.run_id, r.page_no, r.item_pos, r.id, r.cliente_id, c.nome, c.documento, c.ativo
+FROM ref r LEFT JOIN cus c ON r.account_id = c.account_id AND r.run_id = c.run_id AND r.cliente_id = c.uuid
+"""
+
+CUSTOMER_REF_MISMATCH_SQL = _BOTH_ITEMS + f"""
+SELECT DISTINCT r.account_id, r.run_id, r.page_no, r.item_pos, r.id, r.cliente_id, r.cliente_nome AS embedded_name,
+  c.nome AS customer_name
+FROM ref r JOIN cus c ON r.account_id = c.account_id AND r.run_id = c.run_id AND r.cliente_id = c.uuid
+WHERE r.is_obj AND r.cliente_id IS NOT NULL AND r.cliente_nome IS NOT NULL
+  AND (c.nome IS NULL OR regexp_replace(r.cliente_nome, '^{_WS}+|{_WS}+$', '', 'g')
+                         <> regexp_replace(c.nome, '^{_WS}+|{_WS}+$', '', 'g'))
+"""
