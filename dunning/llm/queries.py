@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.llm import byte_bpe, exact_copies, languages, mixing, quality_rules, token_files, warc
+from dunning.llm import byte_bpe, exact_copies, languages, mixing, quality_rules, repeated_passages, similar_sets, token_files, warc
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,6 +49,16 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archived(read(spark, tables_dir, "pages"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document under a similarity of 0.75 of their five-word shingles."""
+    return similar_sets.similar_groups(read(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur anywhere else."""
+    return repeated_passages.remove_repeated(read(spark, tables_dir, "documents"))
+
+
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to packed files, and list the documents as read back from those."""
     return token_files.tokenized(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
