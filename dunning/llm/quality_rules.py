@@ -213,4 +213,6 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that `judge` keeps, as they are."""
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "text")
-    return judge(whole, labels).filter("kept").select("_row.*")
+    # The row number ties the filter to this place. Pushed below the statistics, it would compute them anew for every use.
+    judged = judge(whole, labels).select("_row", "kept", F.monotonically_increasing_id().alias("_no"))
+    return judged.filter(F.col("kept") & (F.col("_no") >= 0)).select("_row.*")
