@@ -134,11 +134,26 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b - 1) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)]
 
 
+def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join ranges that touch or overlap; a row's ranges are ascending."""
+    for batch in batches:
+        merged = []
+        for ranges in batch.column("ranges").to_pylist():
+            out = [ranges[0]]
+            for r in ranges[1:]:
+                if r["start"] <= out[-1]["end"]:
+                    out[-1]["end"] = max(out[-1]["end"], r["end"])
+                else:
+                    out.append(r)
+            merged.append(out)
+        yield pa.RecordBatch.from_arrays([batch.column("row_no"), pa.array(merged, batch.schema.field("ranges").type)], ["row_no", "ranges"])
+
+
 def repeated_ranges(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
     """Byte ranges of ``docs`` (``row_no``, ``text``) covered by strings of ``span`` bytes that start twice or more.
 
-    Returns ``row_no`` and ``ranges``, an array of first byte and byte after
-    the last, which may touch or overlap. Rows without any are left out.
+    Returns ``row_no`` and ``ranges``, an ascending array of first byte and
+    byte after the last. Rows without any are left out.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +208,8 @@ def repeated_ranges(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> Data
 
     taken = texts.select("row_no", "text", "s").mapInArrow(take, "bucket long, row_no long, start long, n long, times long, bytes binary")
     sorted_buckets = taken.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "row_no long, start long, end long")
-    found = stored(twice.unionByName(sorted_buckets), "repeated-ranges")
-    return found.groupBy("row_no").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    found = twice.unionByName(sorted_buckets).groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    return found.mapInArrow(_merge_ranges, found.schema)
 
 
 def remove_repeated(docs: DataFrame, span: int = SPAN, with_text: bool = False) -> DataFrame:
@@ -217,16 +232,13 @@ def remove_repeated(docs: DataFrame, span: int = SPAN, with_text: bool = False)
                 data, offsets = text_bytes(rows.column("text"))
                 out = []
                 for a, b, found in zip(offsets[:-1].tolist(), offsets[1:].tolist(), rows.column("ranges").to_pylist(), strict=True):
-                    kept, last, removed, spans = [], 0, 0, 0
-                    for r in sorted(found or (), key=lambda r: r["start"]):
-                        if r["start"] > last or not spans:
-                            kept.append(data[a + last:a + r["start"]])
-                            spans += 1
-                            last = r["start"]
-                        removed += max(0, r["end"] - last)
-                        last = max(last, r["end"])
+                    kept, last, removed, found = [], 0, 0, found or []
+                    for r in found:
+                        kept.append(data[a + last:a + r["start"]])
+                        removed += r["end"] - r["start"]
+                        last = r["end"]
                     rest = b"".join([*kept, data[a + last:b]])
-                    out.append((b - a, removed, spans, hashlib.sha256(rest).hexdigest(), rest))
+                    out.append((b - a, removed, len(found), hashlib.sha256(rest).hexdigest(), rest))
                 kinds = [pa.int64()] * 3 + [pa.string()] + [pa.binary()] * with_text
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array([r[i] for r in out], k) for i, k in enumerate(kinds))],
                                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text)
