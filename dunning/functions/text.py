@@ -31,13 +31,13 @@ def clean_name(col: Column | str) -> Column:
 
 def base_name(col: Column | str) -> Column:
     """Text after the last '/' or '\\' of a path (the whole text without one)."""
-    return F.regexp_extract(F.col(col) if isinstance(col, str) else col, r"([^/\\]*)$", 1)
+    return F.regexp_extract(F.col(col) if isinstance(col, str) else col, r"([^/\\]*)\z", 1)
 
 
 def folder_name(col: Column | str) -> Column:
     """Text before the last '/' or '\\' of a path; null without a separator."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"[/\\]"), F.regexp_extract(c, r"^(.*)[/\\][^/\\]*$", 1))
+    return F.when(c.rlike(r"[/\\]"), F.regexp_extract(c, r"(?s)^(.*)[/\\][^/\\]*\z", 1))
 
 
 # The folding helper ships to Python workers by value, so workers need no

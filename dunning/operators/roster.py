@@ -188,11 +188,12 @@ def lookup(flagged: DataFrame, texts: DataFrame) -> DataFrame:
     return flagged.join(first, [*SYNC_KEYS, "name"], "left")
 
 
-def upsert(looked_up: DataFrame, texts: DataFrame) -> DataFrame:
+def upsert(looked_up: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """New roster version per sync: matched records take the name and flag
     ('updated' or 'unchanged'), other records are 'untouched', names without
-    a record are 'created'. Nothing is deleted and notes never change."""
-    syncs = looked_up.select(*SYNC_KEYS, "run_id").distinct()
+    a record are 'created'. Nothing is deleted and notes never change. Every
+    sync of ``pairs`` keeps its records, also one without any name."""
+    syncs = pairs.select(*SYNC_KEYS, "run_id").distinct()
     recs = texts.join(syncs, SYNC_KEYS)
     matches = looked_up.filter(F.col("seq").isNotNull()).select(
         *SYNC_KEYS, "seq", F.col("name").alias("_name"), F.col("flag").alias("_flag"))

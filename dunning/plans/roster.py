@@ -140,7 +140,7 @@ class SyncWork:
 
     @property
     def upserts(self) -> DataFrame:
-        return RO.upsert(self.lookups, self.roster.texts)
+        return RO.upsert(self.lookups, self.roster.texts, self.pairs)
 
 
 def _work(spark: SparkSession, tables_dir: str, latest: bool) -> SyncWork:
@@ -230,17 +230,17 @@ def delinquency_sync(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      snapshot_path: str | None = None) -> DataFrame:
     """Bring each roster up to date from its account's latest snapshot.
 
-    With ``out_dir`` the job also writes, in order: the snapshot (when
-    ``snapshot_path`` is given, before anything else), the flag-property
+    With ``snapshot_path`` the full snapshot of all accepted runs is written
+    first. With ``out_dir`` the job also writes, in order: the flag-property
     schema patches, the new roster version, the outbox of update and create
     bodies as JSON lines, and the sync summary."""
     from dunning.sources.sinks import write_snapshot, write_version
 
     work = _work(spark, tables_dir, latest=True)
+    if snapshot_path:
+        write_snapshot(X.snapshot_from(work.landed), snapshot_path)
     rows = _sync_rows(work)
     if out_dir:
-        if snapshot_path:
-            write_snapshot(work.snapshot, snapshot_path)
         RO.ensure_flag_property(read_table(spark, tables_dir, "roster_meta")).write.mode("overwrite").json(
             f"{out_dir}/schema_patches")
         write_version(rows, f"{out_dir}/roster", [*SYNC_KEYS, "run_id"])

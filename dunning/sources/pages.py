@@ -43,8 +43,11 @@ def page_summary(pages: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
     """One row per landed page number: good, empty, conflicting bodies and the
     earliest 200 landing. Identical rows need no special care: they never make
     a page conflict and are counted once per page number."""
-    ok = F.col("http_status") == 200
-    n_items = F.coalesce(F.json_array_length(F.get_json_object("body", "$.itens")), F.lit(0))
+    listed = F.json_array_length(F.get_json_object("body", "$.itens"))
+    # A body that was cut short isn't JSON: the page failed, whatever its status.
+    whole = listed.isNotNull() | F.col("body").isNull() | F.get_json_object("body", "$").isNotNull()
+    ok = (F.col("http_status") == 200) & whole
+    n_items = F.coalesce(listed, F.lit(0))
     h1 = F.when(ok, F.xxhash64("body"))
     h2 = F.when(ok, F.hash("body"))
     return pages.groupBy(*keys, "page_no").agg(

@@ -69,7 +69,7 @@ def test_settlement_scores_beat_a_constant_on_held_out_runs(spark, folder):
     from dunning.plans import history as H
 
     snap, runs = H._snapshot_runs(spark, data_dir(folder))
-    labelled = H.settlement_labels(H._features(snap, runs))
+    labelled = H.settlement_labels(H._features(snap, runs), runs)
     last = labelled.groupBy("account_id").agg(F.max("run_no").alias("_held"))
     split = labelled.join(last, "account_id")
     train = split.filter(F.col("run_no") < F.col("_held"))

@@ -23,7 +23,7 @@ def frames(spark, snapshot_names, records):
 def run_upsert(spark, snapshot_names, records):
     pairs, snap, texts = frames(spark, snapshot_names, records)
     flagged = RO.flags(RO.flag_names(pairs, snap, texts))
-    return flagged, RO.upsert(RO.lookup(flagged, texts), texts)
+    return flagged, RO.upsert(RO.lookup(flagged, texts), texts, pairs)
 
 
 def test_flag_and_upsert_cases(spark):
