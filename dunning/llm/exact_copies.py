@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import small, stored
+from dunning.llm.tables import numbered, small, stored
 from dunning.llm.text import BASE, power_tables, row_slices, text_bytes
 
 #: Bytes that decide whether a chunk ends, and the mean and largest chunk in bytes.
@@ -113,6 +113,6 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, chosen as in `copy_groups`."""
-    numbered = docs.withColumn("row_no", F.monotonically_increasing_id())
-    dropped = stored(copy_groups(numbered).filter(~F.col("kept")).select("row_no"), "dropped-copies")
-    return numbered.join(small(dropped), "row_no", "left_anti").drop("row_no")
+    rows = numbered(docs)
+    dropped = stored(copy_groups(rows).filter(~F.col("kept")).select("row_no"), "dropped-copies")
+    return rows.join(small(dropped), "row_no", "left_anti").drop("row_no")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import small, stored
+from dunning.llm.tables import numbered, small, stored
 
 #: Wording of common licence notices: licence and text.
 NOTICES = (
@@ -97,10 +97,10 @@ def file_licenses(files: DataFrame) -> DataFrame:
     three are null where nothing is found, and for a null ``path`` nothing is
     inherited. Repeated rows each get their result.
     """
-    numbered = files.drop("license", "similarity", "license_path").withColumn("file_no", F.monotonically_increasing_id())
-    own = stored(own_notices(numbered.select("file_no", "text")), "own-notices")
+    rows = numbered(files.drop("license", "similarity", "license_path")).withColumnRenamed("row_no", "file_no")
+    own = stored(own_notices(rows.select("file_no", "text")), "own-notices")
     name, folder = F.regexp_extract("path", r"[^/]*$", 0), F.regexp_replace("path", r"/?[^/]*$", "")
-    placed = numbered.select("file_no", "path", folder.alias("folder"), name.alias("name"))
+    placed = rows.select("file_no", "path", folder.alias("folder"), name.alias("name"))
     stated = placed.filter(F.col("name").rlike(LICENSE_FILE)).join(own, "file_no")
     folders = stored(stated.groupBy("folder").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "path", "license")).alias("l")), "licensed-folders")
     # Every folder above a file, joined by its path; the longest path is the nearest.
@@ -108,6 +108,6 @@ def file_licenses(files: DataFrame) -> DataFrame:
     waiting = placed.join(own.select("file_no"), "file_no", "left_anti").filter("path is not null").select("folder").distinct()
     above = waiting.select("folder", F.explode(F.transform(F.sequence(F.lit(0), F.size(steps)), lambda k: F.array_join(F.slice(steps, 1, k), "/"))).alias("up")).distinct()
     near = above.join(small(folders.withColumnRenamed("folder", "up")), "up").groupBy("folder").agg(F.max_by("l", F.length("up")).alias("l"))
-    joined = numbered.withColumn("folder", folder).join(own, "file_no", "left").join(near, "folder", "left")
-    return joined.select(*[c for c in numbered.columns if c != "file_no"], F.coalesce("license", "l.license").alias("license"),
+    joined = rows.withColumn("folder", folder).join(own, "file_no", "left").join(near, "folder", "left")
+    return joined.select(*[c for c in rows.columns if c != "file_no"], F.coalesce("license", "l.license").alias("license"),
                          F.coalesce("similarity", -F.col("l.s")).alias("similarity"), F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("l.path")).alias("license_path"))

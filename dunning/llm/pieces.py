@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 
 _CUT = re.compile(r" (?=\S)")
 #: Pieces kept between batches, and the longest piece worth keeping.
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 1_000_000
 _KEPT_LENGTH = 80
 
 

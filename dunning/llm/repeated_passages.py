@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import BROADCAST_ROWS, small, stored
+from dunning.llm.tables import BROADCAST_ROWS, numbered, small, stored
 from dunning.llm.text import mix, power_tables, row_slices, text_bytes
 
 SPAN = 400
@@ -222,7 +222,7 @@ def remove_repeated(docs: DataFrame, span: int = SPAN, with_text: bool = False)
     as ``kept``. Equality is that of 64-bit hashes. Memory follows the texts
     of one bucket, of which each is held once.
     """
-    named = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = numbered(docs.select("doc_id", "text")).select("row_no", F.col("doc_id").cast("long").alias("doc_id"), "text")
     ranges = stored(repeated_ranges(named, span), "ranges-by-row")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import small, stored
+from dunning.llm.tables import numbered, small, stored
 from dunning.llm.text import mix, row_slices, shingle_sets, text_bytes, word_hashes
 from dunning.operators.graph import linked_components
 
@@ -218,7 +218,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     is exact up to collisions of 64-bit hashes: no list, block or group is
     capped.
     """
-    named = docs.select((F.col("row_no") if "row_no" in docs.columns else F.monotonically_increasing_id()).alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs if "row_no" in docs.columns else numbered(docs.select("doc_id", "text"))
+    named = rows.select("row_no", F.col("doc_id").cast("long").alias("doc_id"), "text")
     members = stored(document_sets(named, width), "document-sets")
     total = members.agg(F.sum("n")).first()[0] or 0
     lists = index_lists(named, total * (100 - percent) // 100, width, percent)
@@ -271,8 +272,8 @@ def drop_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
 
     Rows without words are in no group and stay.
     """
-    numbered = docs.withColumn("row_no", F.monotonically_increasing_id())
-    found = stored(similar_groups(numbered, width, percent), "similar-groups")
+    rows = numbered(docs)
+    found = stored(similar_groups(rows, width, percent), "similar-groups")
     stays = found.filter("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_no")).alias("s")).select("s.row_no")
     dropped = stored(found.filter("n_shingles > 0").select("row_no").join(stays, "row_no", "left_anti"), "dropped-similar")
-    return numbered.join(small(dropped), "row_no", "left_anti").drop("row_no")
+    return rows.join(small(dropped), "row_no", "left_anti").drop("row_no")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with ``row_no``, a number for every row that is the same each time the rows are read.
+
+    Rows read straight from files keep their places. Any other rows, whose
+    places could change from one reading to the next, are stored first.
+    """
+    steps = re.findall(r"^[\s:|+-]*([A-Z]\w*)", df._jdf.queryExecution().optimizedPlan().toString(), re.M)
+    kept = df if set(steps) <= {"Relation", "Project", "Filter"} else stored(df, "numbered-rows")
+    return kept.withColumn("row_no", F.monotonically_increasing_id())
+
+
 def small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``most`` rows, else as it is.
 

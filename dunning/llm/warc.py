@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import new_folder, small, stored
+from dunning.llm.tables import new_folder, numbered, small, stored
 from dunning.llm.text import row_slices
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -99,7 +99,7 @@ def stored_pages(pages: DataFrame, least: int = 0) -> DataFrame:
     largest ``page_id`` stores it, of repeated ids the last. Payloads are
     compared by SHA-1 and length.
     """
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.monotonically_increasing_id().alias("row_no"))
+    rows = numbered(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html"))
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     marked = rows.withColumns({"_sha": F.unhex(F.sha1(payload)), "_size": F.octet_length(payload)})
     groups = marked.filter(F.col("_size") >= least).groupBy("_sha", "_size").agg(F.max(F.struct("page_id", "row_no")).alias("_kept"), F.count("*").alias("n")).filter("n > 1")
