@@ -3,6 +3,8 @@ delinquency flags, record lookup and the upsert."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,9 +93,10 @@ def _first_entry(entries: Column, pred) -> Column:
     return F.try_element_at(F.filter(entries, pred), F.lit(1)).getField("key")
 
 
-def detect_title_property(meta: DataFrame) -> DataFrame:
+def detect_title_property(meta: DataFrame, *keep: str) -> DataFrame:
     """Title property per database: from the schema, else a sample record,
-    else the configured override; null when none gives a name."""
+    else the configured override; null when none gives a name. Columns named
+    in ``keep`` follow."""
     props = F.map_entries(F.from_json(F.get_json_object("meta", "$.properties"), "map<string,string>"))
     by_schema = _first_entry(props, lambda e: (F.get_json_object(e["value"], "$.type") == "title")
                              | F.coalesce(F.array_contains(F.json_object_keys(e["value"]), "title"), F.lit(False)))
@@ -107,7 +110,7 @@ def detect_title_property(meta: DataFrame) -> DataFrame:
         normalize_id(F.col("database_id")).alias("database_id"), "account_id",
         F.coalesce(by_schema, by_sample, F.col("override")).alias("title_property"),
         F.when(by_schema.isNotNull(), F.lit("schema")).when(by_sample.isNotNull(), F.lit("sample"))
-        .when(F.col("override").isNotNull(), F.lit("override")).alias("source"),
+        .when(F.col("override").isNotNull(), F.lit("override")).alias("source"), *keep,
     )
 
 
@@ -214,16 +217,15 @@ def upsert(looked_up: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFram
     return existing.unionByName(created)
 
 
-def ensure_flag_property(meta: DataFrame) -> DataFrame:
-    """Schema patches: databases whose schema lacks the flag property get it
-    added as rich text; existing properties are left as they are."""
+def schema_patches(meta: DataFrame) -> DataFrame:
+    """Databases with a title property, whether their schema has the flag
+    property, and the schema change that adds it as rich text where it is
+    missing. An existing property of any type is left as it is."""
     props = F.from_json(F.get_json_object("meta", "$.properties"), "map<string,string>")
-    missing = ~F.coalesce(F.array_contains(F.map_keys(props), FLAG_PROPERTY), F.lit(False))
-    return meta.filter(missing).select(
-        normalize_id(F.col("database_id")).alias("database_id"),
-        F.lit(FLAG_PROPERTY).alias("property"),
-        F.to_json(F.create_map(F.lit(FLAG_PROPERTY), F.struct(F.create_map().cast("map<string,string>").alias("rich_text")))).alias("patch"),
-    )
+    has_flag = F.coalesce(F.array_contains(F.map_keys(props), FLAG_PROPERTY), F.lit(False))
+    change = json.dumps({"properties": {FLAG_PROPERTY: {"rich_text": {}}}}, ensure_ascii=False)
+    return detect_title_property(meta, "meta").filter(F.col("title_property").isNotNull()).select(
+        "database_id", has_flag.alias("has_flag"), F.when(~has_flag, F.lit(change)).alias("payload"))
 
 
 def _text_list(c: Column) -> Column:

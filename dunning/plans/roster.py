@@ -60,6 +60,16 @@ def detect_title_property(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RO.detect_title_property(read_table(spark, tables_dir, "roster_meta"))
 
 
+def roster_schema_patches(spark: SparkSession, tables_dir: str, patches_path: str | None = None) -> DataFrame:
+    """Which roster databases lack the flag property, with the change that adds it.
+    With ``patches_path`` the changes are written as JSON lines, to be delivered
+    before any record update."""
+    out = RO.schema_patches(read_table(spark, tables_dir, "roster_meta"))
+    if patches_path:
+        out.filter(F.col("payload").isNotNull()).select("database_id", "payload").write.mode("overwrite").json(patches_path)
+    return out
+
+
 def extract_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank title text of every roster record."""
     r = load_roster(spark, tables_dir)
@@ -241,8 +251,7 @@ def delinquency_sync(spark: SparkSession, tables_dir: str, out_dir: str | None =
         write_snapshot(X.snapshot_from(work.landed), snapshot_path)
     rows = _sync_rows(work)
     if out_dir:
-        RO.ensure_flag_property(read_table(spark, tables_dir, "roster_meta")).write.mode("overwrite").json(
-            f"{out_dir}/schema_patches")
+        roster_schema_patches(spark, tables_dir, f"{out_dir}/schema_patches")
         write_version(rows, f"{out_dir}/roster", [*SYNC_KEYS, "run_id"])
         _outbox(rows, work.roster.titles).write.mode("overwrite").json(f"{out_dir}/outbox")
         _summary(work, rows).write.mode("overwrite").parquet(f"{out_dir}/sync_summary")

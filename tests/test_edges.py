@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from dunning.functions.dates import parse_due_date, parse_instant
 from dunning.functions.text import base_name, folder_name
@@ -61,3 +62,17 @@ def test_settled_when_the_latest_run_is_empty(spark):
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(5000, 5001), (7000, 7000)], "a long, b long")
     assert {r["node"]: r["root"] for r in linked_components(links).collect()} == {i: 0 for i in range(1001)} | {5000: 5000, 5001: 5000, 7000: 7000}
+
+
+def test_schema_patches_only_where_the_flag_is_missing(spark):
+    meta = [("d1", 1, '{"properties": {"Nome": {"type": "title"}}}', None, None), ("d2", 1, '{"properties": {"Nome": {"type": "title"}, "Inadimplente?": {"type": "select"}}}', None, None),
+            ("d3", 1, None, None, None), ("d4", 1, None, None, "Nome")]
+    df = spark.createDataFrame(meta, "database_id string, account_id long, meta string, sample string, override string")
+    change = {"properties": {"Inadimplente?": {"rich_text": {}}}}
+    assert [(r["has_flag"], r["payload"] and json.loads(r["payload"])) for r in RO.schema_patches(df).collect()] == [(False, change), (True, None), (False, change)]
+
+
+def test_a_sync_writes_its_patches(spark, tmp_path):
+    RP.delinquency_sync(spark, data_dir("sf0.001"), out_dir=str(tmp_path))
+    want = RP.roster_schema_patches(spark, data_dir("sf0.001")).filter("payload is not null").count()
+    assert sum(len(p.read_text().splitlines()) for p in (tmp_path / "schema_patches").glob("part-*")) == want
