@@ -15,6 +15,7 @@ from dunning.functions.text import clean_name, strip_space
 from dunning.operators import receivables as R
 from dunning.sources import pages as P
 from dunning.session import materialize
+from dunning.sources.sinks import table_exists
 from dunning.sources.tables import read_table
 
 ITEM_KEYS = R.ITEM_KEYS
@@ -111,8 +112,12 @@ def run_validation(spark: SparkSession, tables_dir: str, quarantine_path: str |
 
 
 def write_quarantine(verdict: DataFrame, path: str) -> None:
-    """Rejected runs with their reason, appended to a quarantine table."""
-    verdict.filter(F.col("status") != "accepted").write.mode("append").parquet(path)
+    """Add rejected runs with their reason to a quarantine table, unless it holds them already."""
+    rejected = verdict.filter(F.col("status") != "accepted")
+    if table_exists(verdict.sparkSession, path):
+        keys = ["source", *RUN_KEYS, "status"]
+        rejected = rejected.join(verdict.sparkSession.read.parquet(path).select(*keys), keys, "left_anti")
+    rejected.write.mode("append").parquet(path)
 
 
 def filter_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:

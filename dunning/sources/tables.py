@@ -68,7 +68,18 @@ CONTENTS_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+REFUND_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("refund_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("customer_uuid", T.StringType()),
+    T.StructField("entry_date", T.DateType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("amount", T.StringType()),
+])
+
 SCHEMAS = {
+    "refunds": REFUND_SCHEMA,
     "receivable_pages": PAGE_SCHEMA,
     "customer_pages": PAGE_SCHEMA,
     "roster_pages": ROSTER_PAGE_SCHEMA,

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from dunning.plans import extraction, files, history, reports, roster
+from dunning.plans import debtors, extraction, files, history, reports, roster, upkeep
 from tests.conftest import data_dir
 from tests.expected_columns import COLUMNS
 
-MODULES = [extraction, files, history, reports, roster]
+MODULES = [extraction, files, history, reports, roster, debtors, upkeep]
 KEYS = {
     "run_validation": ["source", "account_id", "run_id"], "scan_receivable_pages": ["account_id", "run_id", "page_no", "item_pos"],
     "scan_roster_pages": ["database_id", "sync_id", "page_no", "rec_pos"], "flag_delinquent": ["database_id", "sync_id", "name"],
@@ -17,6 +17,9 @@ KEYS = {
     "customer_dimension": ["account_id", "uuid"], "top_debtors": ["account_id", "run_id", "rank"],
     "outstanding_rollup": ["account_id", "run_id", "level", "due_year", "due_quarter"],
     "shared_content_groups": ["path"], "customer_identity_resolution": ["account_id", "uuid"],
+    "debtor_panel": ["account_id", "name"], "refund_profit": ["account_id", "customer_uuid", "month"],
+    "receivable_history_merge": ["account_id", "ID", "version"], "customer_dimension_merge": ["account_id", "uuid"],
+    "roster_note_history": ["database_id", "record_id", "version"], "aging_migration": ["account_id", "run_id", "from_bucket", "to_bucket"],
     "debounce_changes": ["watch_group", "fire_at"], "throttle_refreshes": ["watch_group", "fire_at"],
 }
 
