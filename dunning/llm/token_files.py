@@ -191,7 +191,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             done.append((current, uri, out.tokens))
         yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], pa.int32()), pa.array([d[1] for d in done], pa.string()), pa.array([d[2] for d in done], pa.int64())], ["file", "uri", "tokens"])
 
-    files = stored(ranged.repartition(wanted, "file").sortWithinPartitions("file", F.col("doc_id").asc_nulls_first(), "text")
+    files = stored(ranged.repartitionById(wanted, "file").sortWithinPartitions("file", F.col("doc_id").asc_nulls_first(), "text")
                    .select("file", "doc_id", "text").mapInArrow(write, "file int, uri string, tokens long"), "token-file-list")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one short row per file
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
@@ -216,8 +216,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     start += len(ids)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (docs, starts, counts, sums)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    listed = files.select("uri", "start")
-    return listed.repartition(max(1, listed.count()), "uri").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    listed = files.select("file", "uri", "start")
+    return listed.repartitionById(max(1, listed.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
