@@ -110,6 +110,7 @@ def test_snapshot_joins_customers_and_keeps_orphans(spark):
 
 def test_customer_dimension_upsert_is_idempotent(spark):
     from dunning.plans import history as H
+    from dunning.sources.sinks import read_latest
 
     def listing(run, minute, items):
         when = T0 + dt.timedelta(minutes=minute)
@@ -127,5 +128,5 @@ def test_customer_dimension_upsert_is_idempotent(spark):
     assert first == again
     assert (first["u1"]["nome"], first["u1"]["first_seen_run"], first["u1"]["last_seen_run"]) == ("Ana Maria", 1, 2)
     assert (first["u2"]["nome"], first["u2"]["last_seen_run"]) == ("Bia", 1)
-    stored = spark.read.parquet(path)
+    stored = read_latest(spark, path)
     assert stored.count() == 2
