@@ -213,8 +213,10 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     words has none and is linked with nothing, nor is a null. Rows are linked
     when ``100 * common >= percent * union``.
 
-    Returns ``row_no``, ``doc_id``, ``n_shingles`` and ``component_id``, the
-    least ``doc_id`` of the group. Repeated rows are in one group. The result
+    Returns ``row_no``, ``doc_id``, ``n_shingles``, ``component_id``, the
+    least ``doc_id`` of the group, and ``group_key``, which alone tells groups
+    apart where ids are null or repeated; it is null for a row without words.
+    Repeated rows are in one group. The result
     is exact up to collisions of 64-bit hashes: no list, block or group is
     capped.
     """
@@ -264,7 +266,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     rooted = members.join(small(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
-    return rooted.join(least, "root", "left").select("row_no", "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))
+    return rooted.join(least, "root", "left").select("row_no", "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("component_id"),
+                                                    F.col("root").alias("group_key"))
 
 
 def drop_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -274,6 +277,6 @@ def drop_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     """
     rows = numbered(docs)
     found = stored(similar_groups(rows, width, percent), "similar-groups")
-    stays = found.filter("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_no")).alias("s")).select("s.row_no")
+    stays = found.filter("n_shingles > 0").groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")).alias("s")).select("s.row_no")
     dropped = stored(found.filter("n_shingles > 0").select("row_no").join(stays, "row_no", "left_anti"), "dropped-similar")
     return rows.join(small(dropped), "row_no", "left_anti").drop("row_no")

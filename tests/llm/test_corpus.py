@@ -79,6 +79,14 @@ def test_similar_texts(docs, texts, empty):
     assert similar_sets.similar_groups(empty).count() == 0
 
 
+def test_similar_texts_dropped_by_text_not_id(spark):
+    r = random.Random(11)
+    one, two, three, four = (sentence(r, 60) for _ in range(4))
+    rows = [(None, one), (None, two), (None, two + " end"), (5, three), (5, four), (6, four + " end"), (None, four), (None, ""), (None, None)]
+    kept = similar_sets.drop_similar(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (None, two), (5, three), (5, four), (None, ""), (None, None)])
+
+
 def test_repeated_passages(docs, texts, empty):
     assert {(a - b) % repeated_passages.MODULUS for a in repeated_passages.COVER for b in repeated_passages.COVER} == set(range(repeated_passages.MODULUS))
     data = [(i, (t or "").encode()) for i, t, *_ in texts]
