@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from importlib.metadata import distribution
 
 import numpy as np
 import pytest
@@ -195,3 +196,52 @@ def test_licenses(spark):
     got = {r["path"]: (r["license"], r["license_path"]) for r in licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/x.py": ("CC-BY-NC-4.0", "a/b/LICENSE.txt"), "a/b/LICENSE.txt": ("CC-BY-NC-4.0", "a/b/LICENSE.txt"),
                    "a/b/c/y.py": ("CC-BY-NC-4.0", "a/b/LICENSE.txt"), "a/z.py": ("Apache-2.0", "a/z.py"), "q/n.py": (None, None), None: (None, None), "top.py": (None, None)}
+
+
+GPL_HEADER = """# Copyright (C) 2020 A. Name
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+
+import os
+"""
+BSD_HEADER = """/* Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 1. Redistributions of source code must retain the above copyright notice,
+ *    this list of conditions and the following disclaimer.
+{} */
+"""
+CC_OPENING = """{0} 4.0 International
+
+Creative Commons {0} 4.0 International Public License
+
+By exercising the Licensed Rights (defined below), You accept and agree
+to be bound by the terms and conditions of this Creative Commons
+{0} 4.0 International Public License ("Public License").
+"""
+
+
+def test_license_headers_and_files(spark):
+    def installed(package: str, name: str) -> str:
+        return next(f for f in distribution(package).files if f.name == name and "dist-info" in str(f)).read_text()
+
+    full = dict(licenses.license_texts())
+    third = " * 3. Neither the name of the holder nor the names of its contributors may be\n *    used to endorse or promote products derived from this software.\n"
+    files = [("GPL-3.0", "a.py", GPL_HEADER.format(3)), ("GPL-2.0", "b.py", GPL_HEADER.format(2)), ("LGPL-2.1", "c.py", GPL_HEADER.replace("GNU General", "GNU Lesser General").format("2.1")),
+             ("AGPL-3.0", "d.py", GPL_HEADER.replace("GNU General", "GNU Affero General").format(3)), ("BSD-2-Clause", "e.c", BSD_HEADER.format("")), ("BSD-3-Clause", "f.c", BSD_HEADER.format(third)),
+             ("CC-BY-4.0", "g/LICENSE", CC_OPENING.format("Attribution")), ("CC-BY-NC-4.0", "h/LICENSE", CC_OPENING.format("Attribution-NonCommercial")),
+             ("CC-BY-4.0", "i/LICENSE", full["CC-BY-SA-4.0"].replace("-ShareAlike", "")), ("CC-BY-3.0", "j.md", "Licensed under CC BY 3.0."),
+             ("CC0-1.0", "k/LICENSE", "\n".join(full["CC0-1.0"].split("\n")[:40])),
+             ("BSD-2-Clause", "l/LICENSE.BSD", installed("packaging", "LICENSE.BSD")), ("Apache-2.0", "m/LICENSE", installed("packaging", "LICENSE.APACHE")),
+             ("MIT", "n/LICENSE", installed("pytest", "LICENSE")), ("BSD-3-Clause", "o/LICENSE", installed("psutil", "LICENSE")),
+             (None, "p/NOTICE", "The people of the town and the work of their hands are the pride of the land. " * 40),
+             *((name, f"{name}/COPYING", text) for name, text in full.items()), *((name, f"{name}/src/x.py", "plain words") for name in full)]
+    got = {r["path"]: r["license"] for r in licenses.file_licenses(spark.createDataFrame([f[1:] for f in files], "path string, text string")).collect()}
+    assert got == {path: name for name, path, _ in files}
