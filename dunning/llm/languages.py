@@ -101,10 +101,10 @@ class LanguageModel:
         scores = self._scores[rows]
         totals = scores.sum(axis=0)
         best = int(totals.argmax())
-        # A stretch in another language pays only if it gains more than the penalty.
+        # A path with m changes has m + 1 stretches. If none gains more than half the penalty, no path pays for its changes.
         gains = np.cumsum(scores - scores[:, [best]], axis=0)
         lowest = np.minimum.accumulate(np.vstack([np.zeros(len(totals)), gains[:-1]]), axis=0)
-        if (gains - lowest).max() <= self.penalty:
+        if 2 * (gains - lowest).max() <= self.penalty:
             return np.full(len(words), best), self._letters[rows]
         steps, came = scores.tolist(), []
         state, each = steps[0], range(len(totals))

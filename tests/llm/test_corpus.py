@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from importlib.metadata import distribution
+from itertools import product
 
 import numpy as np
 import pytest
@@ -190,6 +191,18 @@ def test_languages(spark):
     assert languages.identify(df, languages.train(df.limit(0))).first()["lang_pred"] == "und"
 
 
+def test_language_path_is_the_best_of_all():
+    r = np.random.default_rng(2)
+    every = np.array(list(product(range(3), repeat=6)))
+    changes = (np.diff(every, axis=1) != 0).sum(axis=1)
+    for _ in range(300):
+        scores = r.normal(-9, r.choice([1, 4]), (6, 3)) + np.repeat([[3, -5, 0], [-5, 3, 0]], 3, axis=0)  # the third language suits both halves a little
+        model = languages.LanguageModel(["aa", "bb", "cc"], {f"^{w}$": s for w, s in zip("abcdef", scores, strict=True)}, np.zeros(3), {"Latin": np.ones(3, bool)})
+        model.learn_all([list("abcdef")])
+        totals = scores[range(6), every].sum(axis=1) - languages.SWITCH_PENALTY * changes
+        assert model.path(list("abcdef"))[0].tolist() == every[totals.argmax()].tolist()
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License.\nmore"), ("a/b/x.py", "plain words"), ("a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
              ("a/b/c/y.py", None), ("a/z.py", "# Licensed under the Apache License, Version 2.0"), ("q/n.py", "nothing"), (None, ""), ("top.py", "the work is free")]
