@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.llm import byte_bpe, exact_copies, languages, mixing, quality_rules, repeated_passages, similar_sets, token_files, warc
+from dunning.llm import byte_bpe, exact_copies, fill_in_middle, languages, mixing, near_fingerprints, phrases, quality_rules, repeated_passages, similar_sets, token_files, warc
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,20 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of all documents by merge replay, as digests, with digests of the decoded texts."""
     return byte_bpe.encode_documents(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents cut at line ends, with digests of the outputs and of the texts restored from them."""
+    moved = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.original_text("form", "output"), 256).alias("restored_sha256"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def near_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most four bits."""
+    return near_fingerprints.fingerprint_groups(read(spark, tables_dir, "documents"))

@@ -48,3 +48,15 @@ def small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     ``df`` must be cheap to count (a stored table) and hold short columns.
     """
     return F.broadcast(df) if df.count() <= most else df
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
+    """Inner join of ``rows`` with one row for each group of them, however large single groups are.
+
+    ``size`` counts the rows of a group. Groups with over a thousandth of all
+    rows, so fewer than a thousand, are broadcast; only the rows of others are
+    shuffled. Both tables must be stored ones, since each is read twice.
+    """
+    large = groups.filter(F.col(size) * 1000 > groups.agg(F.sum(size)).first()[0]) if not groups.isEmpty() else groups
+    rest = rows.join(F.broadcast(large.select(on)), on, "left_anti").join(groups.join(F.broadcast(large.select(on)), on, "left_anti"), on)
+    return rows.join(F.broadcast(large), on).unionByName(rest)

@@ -61,19 +61,24 @@ def row_slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Itera
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the offsets of the rows in words."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word and the byte after its last; ``space`` tells for each byte value whether it parts words."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
-    opens = ~space
-    opens[1:] &= space[:-1]
-    firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
-    opens[firsts] = ~space[firsts]
-    closes = ~space
-    closes[:-1] &= space[1:]
-    closes[offsets[1:][offsets[:-1] < offsets[1:]] - 1] = ~space[offsets[1:][offsets[:-1] < offsets[1:]] - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    gap = space[data]
+    opens = ~gap
+    opens[1:] &= gap[:-1]
+    filled = offsets[:-1] < offsets[1:]
+    firsts, lasts = offsets[:-1][filled], offsets[1:][filled] - 1
+    opens[firsts] = ~gap[firsts]
+    closes = ~gap
+    closes[:-1] &= gap[1:]
+    closes[lasts] = ~gap[lasts]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span; spans are ascending and don't overlap."""
     out, k = np.empty(len(starts), np.uint64), 0
     while k < len(starts):
         stop = max(k + 1, int(np.searchsorted(ends, starts[k] + _CHUNK, "right")))
@@ -84,7 +89,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         s, e = starts[k:stop] - a, ends[k:stop] - a
         out[k:stop] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
         k = stop
-    return out, np.searchsorted(starts, offsets)
+    return out
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the offsets of the rows in words."""
+    starts, ends = word_bounds(data, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(words: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
