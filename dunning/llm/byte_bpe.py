@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from dunning.llm.pieces import PieceMemo
+from dunning.llm.pieces import PieceMemo, Recent
 from dunning.llm.text import row_slices
 
 #: The pattern that splits a text before merging, as published with this vocabulary.
@@ -109,24 +109,31 @@ class MergeReplay:
 
 
 class TextCodec:
-    """Ids and decoded bytes of whole texts, remembering the pieces met before."""
+    """Ids and decoded bytes of whole texts, remembering the pieces and words met lately."""
 
     def __init__(self, ranks_path: str, pattern: str = PATTERN):
         self.replay = MergeReplay(read_ranks(ranks_path))
         self._split = regex.compile(pattern)
+        self._words = Recent(self._encode_words)
         self.pieces = PieceMemo(self._encode_pieces)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[tuple[str, bytes]]:
-        found = [[m.encode("utf-8", "replace") for m in self._split.findall(p)] for p in pieces]
-        words = list({w for ws in found for w in ws})
+    @staticmethod
+    def _join(values: list[tuple[str, bytes]]) -> tuple[str, bytes]:
+        return " ".join([v[0] for v in values]), b"".join([v[1] for v in values])
+
+    def _encode_words(self, words: list[str]) -> list[tuple[str, bytes]]:
         token = self.replay.tokens.__getitem__
-        values = {w: (" ".join(map(str, ids)), b"".join(map(token, ids))) for w, ids in zip(words, self.replay.encode(words), strict=True)}
-        return [values[ws[0]] if len(ws) == 1 else (" ".join([values[w][0] for w in ws]), b"".join([values[w][1] for w in ws])) for ws in found]
+        return [(" ".join(map(str, ids)), b"".join(map(token, ids))) for ids in self.replay.encode([w.encode("utf-8", "replace") for w in words])]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[tuple[str, bytes]]:
+        self._words.turn_over()
+        found, known = list(map(self._split.findall, pieces)), self._words.known
+        self._words.learn({w for ws in found for w in ws if w not in known})
+        return [known[ws[0]] if len(ws) == 1 else self._join([known[w] for w in ws]) for ws in found]
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
         """For each text its ids, written in decimal with single spaces, and their decoded bytes."""
-        for values in self.pieces(texts):
-            yield " ".join([v[0] for v in values]), b"".join([v[1] for v in values])
+        return map(self._join, self.pieces(texts))
 
 
 _codecs: dict[tuple[str, str], TextCodec] = {}

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import numbered, small, stored
+from dunning.llm.tables import drop_rows, join_groups, stored
 from dunning.llm.text import BASE, power_tables, row_slices, text_bytes
 
 #: Bytes that decide whether a chunk ends, and the mean and largest chunk in bytes.
@@ -73,15 +73,10 @@ def chunk_recipes(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("row_no"), pa.array(hashes, pa.string()), recipe],
                                                  ["doc_id", "row_no", "text_sha256", "recipe"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_number_of(docs), "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "row_no", "text")
     return rows.mapInArrow(cut, "doc_id long, row_no long, text_sha256 string, recipe array<struct<fingerprint: long, digest: binary>>")
 
 
-def row_number_of(docs: DataFrame):
-    """The column ``row_no``: as given, or the place of the row in its partition of the scan."""
-    return F.col("row_no") if "row_no" in docs.columns else F.monotonically_increasing_id().alias("row_no")
-
-
 def copy_groups(docs: DataFrame) -> DataFrame:
     """Which rows of ``docs`` have equal texts, and which row of each group stays.
 
@@ -91,28 +86,27 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     equal if their ordered lists of identifiers are.
 
     Returns for every row ``doc_id``, ``keep_id`` (the largest ``doc_id`` of
-    the group, whose row stays), ``group_size``, ``kept``, ``text_sha256`` (of
-    the text with A-Z in lower case) and ``row_no``. Null texts count as
+    the group, whose row stays), ``group_size``, ``kept``, and ``text_sha256``
+    (of the text with A-Z in lower case). Null texts count as
     empty, and all empty texts are one group. Of rows that repeat the largest
     ``doc_id``, the last one stays. A null ``doc_id`` is below all others.
     Groups are counted before rows are shuffled, so a group of any size is a
     few rows for each task.
     """
-    recipes = stored(chunk_recipes(docs), "chunk-recipes")
+    return numbered_copy_groups(docs.select("doc_id", F.monotonically_increasing_id().alias("row_no"), "text")).drop("row_no")
+
+
+def numbered_copy_groups(rows: DataFrame) -> DataFrame:
+    """`copy_groups` of rows that have a ``row_no``, which the result keeps."""
+    recipes = stored(chunk_recipes(rows), "chunk-recipes")
     chunks = recipes.select(F.explode("recipe").alias("c")).groupBy("c.fingerprint").agg(F.min("c.digest").alias("low"), F.max("c.digest").alias("high"))
     identifier = "fingerprint" if chunks.filter("low <> high").isEmpty() else "digest"
     listed = recipes.select("doc_id", "row_no", "text_sha256", F.col(f"recipe.{identifier}").alias("ids"))
-    groups = listed.groupBy("ids").agg(F.max(F.struct("doc_id", "row_no")).alias("stays"), F.count("*").alias("group_size")).filter("group_size > 1")
-    return listed.join(groups, "ids", "left").select(
-        "doc_id",
-        F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce(F.col("stays.row_no") == F.col("row_no"), F.lit(True)).alias("kept"),
-        "text_sha256", "row_no")
+    groups = stored(listed.groupBy("ids").agg(F.max(F.struct("doc_id", "row_no")).alias("stays"), F.count("*").alias("group_size")), "text-groups")
+    return join_groups(listed, groups, "ids", "group_size").select(
+        "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("stays.row_no") == F.col("row_no")).alias("kept"), "text_sha256", "row_no")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, chosen as in `copy_groups`."""
-    rows = numbered(docs)
-    dropped = stored(copy_groups(rows).filter(~F.col("kept")).select("row_no"), "dropped-copies")
-    return rows.join(small(dropped), "row_no", "left_anti").drop("row_no")
+    return drop_rows(docs, lambda rows: numbered_copy_groups(rows).filter(~F.col("kept")))

@@ -28,7 +28,9 @@ SCRIPTS = {
     "Kana": [(0x3040, 0x30FF)], "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)], "Hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
 }
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Numbers and signs that count as word characters but aren't letters, such as ½ and ².
+_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
 #: Log probability that a change of language costs.
 SWITCH_PENALTY = 12.0
 _KEPT_WORDS = 400_000

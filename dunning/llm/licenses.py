@@ -158,7 +158,8 @@ def file_licenses(files: DataFrame) -> DataFrame:
     three are null where nothing is found, and for a null ``path`` nothing is
     inherited. Repeated rows each get their result.
     """
-    rows = numbered(files.drop("license", "similarity", "license_path")).withColumnRenamed("row_no", "file_no")
+    boxed = files.select(F.struct(*[c for c in files.columns if c not in ("license", "similarity", "license_path")]).alias("row"), "path", "text")
+    rows = numbered(boxed).withColumnRenamed("row_no", "file_no")
     name, folder = F.regexp_extract("path", r"[^/]*$", 0), F.regexp_replace("path", r"/?[^/]*$", "")
     own = stored(own_notices(rows.select("file_no", "text", F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)).alias("whole"))), "own-notices")
     placed = rows.select("file_no", "path", folder.alias("folder"), name.alias("name"))
@@ -170,5 +171,5 @@ def file_licenses(files: DataFrame) -> DataFrame:
     above = waiting.select("folder", F.explode(F.transform(F.sequence(F.lit(0), F.size(steps)), lambda k: F.array_join(F.slice(steps, 1, k), "/"))).alias("up")).distinct()
     near = above.join(small(folders.withColumnRenamed("folder", "up")), "up").groupBy("folder").agg(F.max_by("l", F.length("up")).alias("l"))
     joined = rows.withColumn("folder", folder).join(own, "file_no", "left").join(near, "folder", "left")
-    return joined.select(*[c for c in rows.columns if c != "file_no"], F.coalesce("license", "l.license").alias("license"),
-                         F.coalesce("similarity", -F.col("l.s")).alias("similarity"), F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("l.path")).alias("license_path"))
+    return joined.select("row.*", F.coalesce("license", "l.license").alias("license"),
+                         F.coalesce("similarity", -F.col("l.s")).alias("similarity"), F.when(F.col("license").isNotNull(), joined["path"]).otherwise(F.col("l.path")).alias("license_path"))

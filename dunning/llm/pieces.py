@@ -9,52 +9,77 @@ results joined: the outcome is that of encoding the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 
 _CUT = re.compile(r" (?=\S)")
-#: Pieces kept between batches, and the longest piece worth keeping.
-_KEPT_PIECES = 1_000_000
+#: Pieces met before a memory turns over, and the longest piece worth keeping.
+_KEPT_PIECES = 500_000
 _KEPT_LENGTH = 80
 
 
-class PieceMemo:
-    """What ``encode`` gave for the pieces met so far, within a bounded memory.
+class Recent:
+    """Values of ``encode`` for the pieces met lately, within a bounded memory.
 
-    ``encode`` takes a list of strings and returns one value for each. Keys
-    are pieces without the space they open with; first pieces, which have
-    none, are kept apart.
+    When the newer half is full it takes the place of the older one, so pieces
+    in use stay. ``encode`` takes a list and returns one value for each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
+    def __init__(self, encode: Callable[[list], Iterable]):
         self._encode = encode
-        self._inner: dict[str, object] = {}
-        self._first: dict[str, object] = {}
+        self.known: dict[Hashable, object] = {}
+        self._older: dict[Hashable, object] = {}
 
-    def _learn(self, memo: dict[str, object], pieces: set[str], opening: str) -> None:
-        fresh = [p for p in pieces if p not in memo]
+    def turn_over(self) -> None:
+        """Forget what wasn't met since the last time, if the newer half is full."""
+        if len(self.known) > _KEPT_PIECES:
+            self.known, self._older = {}, self.known
+
+    def learn(self, pieces: Iterable) -> None:
+        """See to it that ``known`` has all ``pieces``."""
+        known, older, fresh = self.known, self._older, []
+        for p in pieces:
+            if p in older:
+                known[p] = older[p]
+            else:
+                fresh.append(p)
         if fresh:
-            memo.update(zip(fresh, self._encode([opening + p for p in fresh]), strict=True))
+            known.update(zip(fresh, self._encode(fresh), strict=True))
+
+
+class PieceMemo:
+    """Encodes texts by ``encode``, which takes a list of pieces and returns one value for each."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable]):
+        self._spaced = Recent(lambda pieces: encode([" " + p for p in pieces]))  # kept without their space
+        self._opening = Recent(encode)
 
     def __call__(self, texts: list[str]) -> list[list]:
         """For each text the values of its pieces, in order; none for an empty text."""
-        if len(self._inner) > _KEPT_PIECES or len(self._first) > _KEPT_PIECES:
-            self._inner, self._first = {}, {}
-        cut, inner, first = [], set(), set()
+        self._spaced.turn_over()
+        self._opening.turn_over()
+        get, first = self._spaced.known.get, self._opening.known
+        out, waiting, inner = [], [], set()
         for text in texts:
             parts = text.split(" ")
-            missing = {p for p in parts[1:] if p not in self._inner}
-            if any(not p or p[0].isspace() for p in missing):
+            opening, values = parts[0], list(map(get, parts))
+            gaps = [i for i, v in enumerate(values) if v is None and i]
+            if any(not parts[i] or parts[i][0].isspace() for i in gaps):
                 parts = _CUT.split(text)
-                missing = set(parts[1:])
-            cut.append(parts)
-            inner |= missing
-            first.add(parts[0])
-        first.discard("")
-        self._learn(self._inner, inner, " ")
-        self._learn(self._first, first, "")
-        known = self._inner
-        out = [([self._first[p[0]]] if p[0] else []) + [known[x] for x in p[1:]] for p in cut]
-        for memo, pieces in ((self._inner, inner), (self._first, first)):
+                opening, values = parts[0], list(map(get, parts))
+                gaps = [i for i, v in enumerate(values) if v is None and i]
+            new = [parts[i] for i in gaps]
+            inner.update(new)
+            out.append(values)
+            waiting.append((opening, gaps, new))
+        openings = {o for o, _, _ in waiting if o and o not in first}
+        self._spaced.learn(inner)
+        self._opening.learn(openings)
+        known = self._spaced.known
+        for values, (opening, gaps, new) in zip(out, waiting, strict=True):
+            for i, p in zip(gaps, new, strict=True):
+                values[i] = known[p]
+            values[:1] = [first[opening]] if opening else []
+        for memo, pieces in ((known, inner), (first, openings)):
             for p in pieces:
                 if len(p) > _KEPT_LENGTH:
                     memo.pop(p, None)

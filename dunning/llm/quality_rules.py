@@ -103,7 +103,7 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, most: int = 20_000)
     share = min(1.0, most / max(1, clear.count()))
     place = F.pmod(F.xxhash64("_id"), F.lit(1 << 20))
     chosen = clear.filter(place < int(share * (1 << 20))).select("_id", (F.col("q") < 0.5).cast("int").alias("bad"), (place % 3 == 0).alias("held"))
-    joined = docs.join(F.broadcast(chosen), docs["doc_id"].cast("long") == F.col("_id"))  # bounded by ``most``
+    joined = docs.select(F.col("doc_id").cast("long").alias("_id"), "text").join(F.broadcast(chosen), "_id")  # bounded by ``most``
     return stored(with_statistics(joined.select("text", "bad", "held")).drop("text"), "labelled-statistics")
 
 

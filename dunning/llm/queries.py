@@ -66,7 +66,7 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal texts but for the case of A-Z, and the document of each that stays."""
-    return exact_copies.copy_groups(read(spark, tables_dir, "documents")).drop("row_no")
+    return exact_copies.copy_groups(read(spark, tables_dir, "documents"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import numbered, small, stored
+from dunning.llm.tables import drop_rows, numbered, small, stored
 from dunning.llm.text import mix, row_slices, shingle_sets, text_bytes, word_hashes
 from dunning.operators.graph import linked_components
 
@@ -30,8 +31,10 @@ PERCENT = 75
 #: Frequent shingles whose counts order the index. The order affects speed, never the result.
 ORDERED_SHINGLES = 500_000
 #: Index entries that one task is planned to sort, and entries in a block of a list.
-BUCKET_ENTRIES = 3_000_000
+BUCKET_ENTRIES = 750_000
 BLOCK_ENTRIES = 256
+#: Members of one leading set that a task compares with it.
+STAR_MEMBERS = 2000
 
 
 def _sets(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -77,7 +80,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
                 found = _sets(rows, width)
                 held += found
                 size += sum(map(len, found))
-                if size > 8_000_000:
+                if size > 1_000_000:
                     yield report()
                     held, size = [], 0
         if held:
@@ -107,7 +110,7 @@ def index_lists(docs: DataFrame, entries: int, width: int, percent: int) -> Data
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, times = shared.value
         for batch in batches:
-            for rows in row_slices(batch, "text", 16 << 20):
+            for rows in row_slices(batch, "text"):
                 opening, ids, sizes = [], [], []
                 seen: set[int] = set()
                 for found in _sets(rows, width):
@@ -181,28 +184,46 @@ def _repeated(ordered: np.ndarray) -> np.ndarray:
 
 
 def compare(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """``pairs`` (``a``, ``b``: ids of sets) with the sizes ``na``, ``nb`` and ``common`` of the whole sets."""
+    """Distinct ``pairs`` (``a``, ``b``: ids of sets) with the sizes ``na``, ``nb`` and ``common`` of the whole sets.
+
+    The pairs of one ``a`` are a star. Its set travels once for the whole
+    star, and those of its members once each. Large stars are cut into parts
+    for several tasks.
+    """
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, "text"):
-                found = _sets(rows, width)
-                yield pa.RecordBatch.from_arrays([rows.column("set_id"), pa.array([v.tobytes() for v in found], pa.binary())], ["set_id", "shingles"])
+                stars, sizes = rows.column("stars").flatten(), pc.list_value_length(rows.column("stars")).to_numpy()
+                shingles = pa.array([v.tobytes() for v in _sets(rows, width)], pa.binary())
+                owner = pa.array(np.repeat(np.arange(len(rows)), sizes))
+                for at in range(0, len(owner), 1000):  # a set may be in many stars
+                    some, of = stars.slice(at, 1000), owner.slice(at, 1000)
+                    yield pa.RecordBatch.from_arrays([*some.flatten(), rows.column("set_id").take(of), shingles.take(of)], ["a", "part", "member", "set_id", "shingles"])
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lead = np.zeros(0, np.uint64)
         for batch in batches:
             out = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                one, two = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(two, one), len(two) - 1)
-                out.append((len(one), len(two), int((two[at] == one).sum())))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *(pa.array([r[i] for r in out], pa.int64()) for i in range(3))], ["a", "b", "na", "nb", "common"])
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    first_rows = stored(members.join(needed, "set_id").groupBy("set_id").agg(F.min("row_no").alias("row_no")), "compared-rows")
-    shingles = stored(docs.select("row_no", "text").join(small(first_rows), "row_no").select("set_id", "text").mapInArrow(sets, "set_id long, shingles binary"), "compared-sets")
-    both = pairs.select("a", "b").join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b")
-    return stored(both.select("a", "b", "x", "y").mapInArrow(overlap, "a long, b long, na long, nb long, common long"), "compared-pairs")
+            for a, member, b, data in zip(*(batch.column(c) for c in ("a", "member", "set_id", "shingles")), strict=True):
+                found = np.frombuffer(data.as_buffer(), np.uint64)
+                if member.as_py():
+                    at = np.minimum(np.searchsorted(lead, found), len(lead) - 1)
+                    out.append((a.as_py(), b.as_py(), len(lead), len(found), int((lead[at] == found).sum())))
+                else:  # opens its star
+                    lead = found.copy()
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(5)], ["a", "b", "na", "nb", "common"])
+
+    large = stored(pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR_MEMBERS).cast("int").alias("parts")).filter("parts > 1"), "large-stars")
+    placed = pairs.join(small(large), "a", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("b"), F.col("parts")).cast("int"), F.lit(0)))
+    star = F.struct("a", "part", F.col("member").alias("member"))
+    sent = placed.select("a", "part", F.lit(True).alias("member"), F.col("b").alias("set_id")).unionByName(
+        placed.select("a", "part").distinct().select("a", "part", F.lit(False).alias("member"), F.col("a").alias("set_id")))
+    wanted = sent.groupBy("set_id").agg(F.collect_list(star).alias("stars"))
+    first_rows = members.filter("set_id is not null").groupBy("set_id").agg(F.min("row_no").alias("row_no"))
+    addressed = stored(first_rows.join(wanted, "set_id").select("row_no", "set_id", "stars"), "compared-sets")
+    sets = docs.select("row_no", "text").join(small(addressed), "row_no").select("set_id", "stars", "text").mapInArrow(send, "a long, part int, member boolean, set_id long, shingles binary")
+    return stored(sets.repartition("a", "part").sortWithinPartitions("a", "part", "member").mapInArrow(overlap, "a long, b long, na long, nb long, common long"), "compared-pairs")
 
 
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -213,15 +234,18 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     words has none and is linked with nothing, nor is a null. Rows are linked
     when ``100 * common >= percent * union``.
 
-    Returns ``row_no``, ``doc_id``, ``n_shingles``, ``component_id``, the
-    least ``doc_id`` of the group, and ``group_key``, which alone tells groups
-    apart where ids are null or repeated; it is null for a row without words.
-    Repeated rows are in one group. The result
-    is exact up to collisions of 64-bit hashes: no list, block or group is
-    capped.
+    Returns ``doc_id``, ``n_shingles``, ``component_id``, the least ``doc_id``
+    of the group, and ``group_key``, which alone tells groups apart where ids
+    are null or repeated; it is null for a row without words. Repeated rows are
+    in one group. The result is exact up to collisions of 64-bit hashes: no
+    list, block or group is capped.
     """
-    rows = docs if "row_no" in docs.columns else numbered(docs.select("doc_id", "text"))
-    named = rows.select("row_no", F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return numbered_groups(rows, width, percent).drop("row_no")
+
+
+def numbered_groups(named: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """`similar_groups` of rows that have a ``row_no``, which the result keeps."""
     members = stored(document_sets(named, width), "document-sets")
     total = members.agg(F.sum("n")).first()[0] or 0
     lists = index_lists(named, total * (100 - percent) // 100, width, percent)
@@ -231,7 +255,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     # Each list against its leading set: the one with the fewest shingles of its own before the shared one.
     leaders = lists.groupBy("token").agg(F.min(F.struct((F.col("pos") / F.col("n")).alias("r"), "set_id", "n")).alias("lead"))
     stars = lists.join(leaders, "token").filter((F.col("set_id") != F.col("lead.set_id")) & (F.least("n", "lead.n") >= ratio * F.greatest("n", "lead.n")))
-    stars = stored(stars.select(F.least("set_id", "lead.set_id").alias("a"), F.greatest("set_id", "lead.set_id").alias("b")).distinct(), "leading-pairs")
+    stars = stored(stars.select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "leading-pairs")
     answers = compare(named, members, stars, width)
     links = answers.filter(linked).select("a", "b")
     groups = stored(linked_components(links), "leading-groups")
@@ -249,17 +273,20 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         F.min("n").alias("n_lo"), F.max("n").alias("n_hi"), F.max(F.col("n") - F.col("pos")).alias("rest"), F.min("root").alias("r_lo"), F.max("root").alias("r_hi"),
         F.collect_list(F.struct("set_id", "n", "pos", "root", "lead", "d")).alias("e")), "index-blocks")
     number = ["n_block", "p_block", "part"]
-    left, right = (blocks.select("token", F.struct(*number).alias(f"{x}_k"), *[F.col(c).alias(f"{x}_{c}") for c in ("n_lo", "n_hi", "rest", "r_lo", "r_hi", "e")]) for x in "xy")
+    left, right = (blocks.select("token", F.struct(*number).alias(f"{x}_k"), *[F.col(c).alias(f"{x}_{c}") for c in ("n_lo", "n_hi", "rest", "r_lo", "r_hi")]) for x in "xy")
     need = ratio / (1 + ratio)  # of both sizes together must be common
     pairs = left.join(right, "token").filter(
         (F.col("x_k") <= F.col("y_k")) & (F.col("x_n_hi") >= ratio * F.col("y_n_lo")) & (F.col("y_n_hi") >= ratio * F.col("x_n_lo"))
         & (F.least("x_rest", "y_rest") >= need * (F.col("x_n_lo") + F.col("y_n_lo")) - 1e-6)
         & ~((F.col("x_r_lo") == F.col("y_r_hi")) & (F.col("x_r_hi") == F.col("y_r_lo"))))
+    for x in "xy":  # only now the entries of the blocks, by keys that no block shares
+        pairs = pairs.join(blocks.select("token", F.struct(*number).alias(f"{x}_k"), F.col("e").alias(f"{x}_e")), ["token", f"{x}_k"])
     pairs = pairs.select(F.explode("x_e").alias("x"), "y_e").select("x", F.explode("y_e").alias("y")).filter(
         (F.col("x.root") != F.col("y.root")) & (F.least("x.n", "y.n") >= ratio * F.greatest("x.n", "y.n"))
         & (F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) >= need * (F.col("x.n") + F.col("y.n")) - 1e-6)
         & ~F.coalesce((F.col("x.lead") == F.col("y.lead")) & (F.abs(F.col("x.d") - F.col("y.d")) > 1 - ratio + 1e-9), F.lit(False)))
-    pairs = stored(pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct().join(answers.select("a", "b"), ["a", "b"], "left_anti"), "open-pairs")
+    pairs = stored(pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct().join(
+        answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "open-pairs")
     if not pairs.isEmpty():
         more = compare(named, members, pairs, width).filter(linked).select("a", "b")
         groups = stored(linked_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)), "groups")
@@ -275,8 +302,10 @@ def drop_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
 
     Rows without words are in no group and stay.
     """
-    rows = numbered(docs)
-    found = stored(similar_groups(rows, width, percent), "similar-groups")
-    stays = found.filter("n_shingles > 0").groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")).alias("s")).select("s.row_no")
-    dropped = stored(found.filter("n_shingles > 0").select("row_no").join(stays, "row_no", "left_anti"), "dropped-similar")
-    return rows.join(small(dropped), "row_no", "left_anti").drop("row_no")
+
+    def others(rows: DataFrame) -> DataFrame:
+        found = stored(numbered_groups(rows, width, percent).filter("n_shingles > 0"), "similar-groups")
+        stays = found.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")).alias("s")).select("s.row_no")
+        return found.join(stays, "row_no", "left_anti")
+
+    return drop_rows(docs, others)

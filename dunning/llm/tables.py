@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunning.session import checkpoint_root
 
 #: A side of a join is broadcast up to this many rows of ids and small numbers.
 BROADCAST_ROWS = 2_000_000
+#: More rows than any file has.
+FILE_ROWS = 1 << 40
 
 
 def new_folder(df: DataFrame, name: str) -> str:
@@ -34,12 +37,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with ``row_no``, a number for every row that is the same each time the rows are read.
 
-    Rows read straight from files keep their places. Any other rows, whose
-    places could change from one reading to the next, are stored first.
+    It is made of the row's file and its place in that file, so it doesn't
+    depend on how Spark cuts files into tasks, which changes with the number
+    of cores. Rows that don't come straight from Parquet files are stored
+    first.
     """
-    steps = re.findall(r"^[\s:|+-]*([A-Z]\w*)", df._jdf.queryExecution().optimizedPlan().toString(), re.M)
-    kept = df if set(steps) <= {"Relation", "Project", "Filter"} else stored(df, "numbered-rows")
-    return kept.withColumn("row_no", F.monotonically_increasing_id())
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    steps = set(re.findall(r"^[\s:|+-]*([A-Z]\w*)", plan, re.M))
+    kept = df if steps <= {"Relation", "Project", "Filter"} and re.search(r"^[\s:|+-]*Relation .* parquet$", plan, re.M) else stored(df, "numbered-rows")
+    place = kept.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = place.select("_file").distinct().withColumn("_file_no", F.row_number().over(Window.orderBy("_file")))  # one short row per file
+    with_file = place.join(F.broadcast(stored(files, "file-numbers")), "_file")
+    return with_file.select(*[kept[c] for c in kept.columns], (F.col("_file_no").cast("long") * FILE_ROWS + F.col("_place")).alias("row_no"))
+
+
+def drop_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``row_no`` is in ``dropped(rows)``; ``rows`` has ``row_no``, ``doc_id`` and ``text``.
+
+    ``docs`` may have any other columns, also ones of these names.
+    """
+    rows = numbered(docs.select(F.struct("*").alias("row")))
+    gone = stored(dropped(rows.select("row_no", F.col("row.doc_id").cast("long").alias("doc_id"), "row.text")).select("row_no"), "dropped-rows")
+    return rows.join(small(gone), "row_no", "left_anti").select("row.*")
 
 
 def small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import io
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,7 +151,7 @@ def _memo(path: str) -> PieceMemo:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        _memos[path] = PieceMemo(lambda pieces: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        _memos[path] = PieceMemo(lambda pieces: [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
     return _memos[path]
 
 
@@ -161,38 +163,30 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     tokenizer must split texts as `pieces` expects, which byte-level ones do.
     Returns one row per file: ``file`` (its place in the order), ``uri``,
     ``tokens`` and ``start`` (ids in the files before it). Only text is
-    shuffled, once, by ranges of ``doc_id``; a task that is run again writes
-    the same file again.
+    shuffled, once, by ranges of ``doc_id``, with ranges of hashes where many
+    rows share an id; a task that is run again writes the same file again.
     """
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text", "xxhash64(text) h")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    wanted = total // file_bytes + 1
-    cuts = rows.agg(F.percentile_approx("doc_id", [i / wanted for i in range(1, wanted)], 100 * wanted)).first()[0] if wanted > 1 else []
-    bounds = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts or []))]) if cuts else F.array().cast("array<long>")
-    ranged = rows.withColumn("file", F.coalesce(F.size(F.filter(bounds, lambda c: c < F.col("doc_id"))), F.lit(0)))
+    order = F.col("doc_id").asc_nulls_first(), F.col("h").asc()
     where, path = fs.FileSystem.from_uri(folder)
     where.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, out, current, done = _memo(tokenizer_path), None, None, []
+        memo, out, file = _memo(tokenizer_path), None, TaskContext.get().partitionId()
+        uri = f"{folder}/part-{file:06d}.pfor"
         for batch in batches:
             for part in row_slices(batch, "text"):
+                out = out or FileWriter(uri)
                 encoded = memo([t or "" for t in part.column("text").to_pylist()])
-                for file, doc, ids in zip(part.column("file").to_pylist(), part.column("doc_id").to_pylist(), encoded, strict=True):
-                    if file != current:
-                        if out:
-                            out.close()
-                            done.append((current, uri, out.tokens))
-                        current, uri = file, f"{folder}/part-{file:06d}.pfor"
-                        out = FileWriter(uri)
+                for doc, ids in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
                     out.add(doc, np.frombuffer(b"".join([*ids, np.uint32(end_id).tobytes()]), "<u4"))
         if out:
             out.close()
-            done.append((current, uri, out.tokens))
-        yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], pa.int32()), pa.array([d[1] for d in done], pa.string()), pa.array([d[2] for d in done], pa.int64())], ["file", "uri", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([file], pa.int32()), pa.array([uri]), pa.array([out.tokens], pa.int64())], ["file", "uri", "tokens"])
 
-    files = stored(ranged.repartitionById(wanted, "file").sortWithinPartitions("file", F.col("doc_id").asc_nulls_first(), "text")
-                   .select("file", "doc_id", "text").mapInArrow(write, "file int, uri string, tokens long"), "token-file-list")
+    files = stored(rows.repartitionByRange(total // file_bytes + 1, *order).sortWithinPartitions(*order, "text").select("doc_id", "text")
+                   .mapInArrow(write, "file int, uri string, tokens long"), "token-file-list")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one short row per file
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
