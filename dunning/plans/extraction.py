@@ -38,6 +38,11 @@ class Landed:
     receivable_pages: DataFrame | None = None
     customer_pages: DataFrame | None = None
 
+    @property
+    def runs(self) -> DataFrame:
+        """Every landed run, accepted or not."""
+        return self.receivable_verdict.select(*RUN_KEYS).unionByName(self.customer_verdict.select(*RUN_KEYS)).distinct()
+
     @property
     def both_accepted(self) -> DataFrame:
         return _accepted(self.receivable_verdict).select(*RUN_KEYS, "run_at").join(
@@ -165,8 +170,9 @@ def receivables_snapshot(spark: SparkSession, tables_dir: str, snapshot_path: st
                          quarantine_path: str | None = None, jdbc_url: str | None = None,
                          jdbc_table: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """The typed snapshot of overdue receivables of every run accepted on
-    both sides. With ``snapshot_path`` the rows replace those of each run in
-    the snapshot table; with a JDBC url they also go to a database table in
+    both sides. With ``snapshot_path`` the rows replace those of every landed
+    run in the snapshot table (`sinks.read_snapshot` reads it), so runs that are
+    rejected by now leave it; with a JDBC url they also go to a database table in
     batches of 5,000 rows."""
     from dunning.sources import sinks
 
@@ -176,7 +182,7 @@ def receivables_snapshot(spark: SparkSession, tables_dir: str, snapshot_path: st
         write_quarantine(landed.receivable_verdict.select(F.lit("receivables").alias("source"), "*"), quarantine_path)
         write_quarantine(landed.customer_verdict.select(F.lit("customers").alias("source"), "*"), quarantine_path)
     if snapshot_path:
-        sinks.write_snapshot(snap, snapshot_path)
+        sinks.write_snapshot(snap, landed.runs, snapshot_path)
     if jdbc_url:
         sinks.write_snapshot_jdbc(snap, jdbc_url, jdbc_table or "receivables_snapshot", jdbc_properties or {})
     return snap

@@ -248,7 +248,7 @@ def delinquency_sync(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     work = _work(spark, tables_dir, latest=True)
     if snapshot_path:
-        write_snapshot(X.snapshot_from(work.landed), snapshot_path)
+        write_snapshot(X.snapshot_from(work.landed), work.landed.runs, snapshot_path)
     rows = _sync_rows(work)
     if out_dir:
         roster_schema_patches(spark, tables_dir, f"{out_dir}/schema_patches")

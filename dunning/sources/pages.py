@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunning.functions.json import json_kind, variant_text
+from dunning.session import materialize
 
 RUN_KEYS = ["account_id", "run_id"]
 
@@ -40,9 +41,10 @@ CUSTOMER_BODY = _items_schema(CUSTOMER_FIELDS)
 
 
 def page_summary(pages: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
-    """One row per landed page number: good, empty, conflicting bodies and the
-    earliest 200 landing. Identical rows need no special care: they never make
-    a page conflict and are counted once per page number."""
+    """One row per landed page number: good, empty, items, hashes of the bodies
+    (two bodies conflict if the least and greatest differ) and the earliest 200
+    landing. Identical rows need no special care: they never make a page
+    conflict and are counted once per page number."""
     listed = F.json_array_length(F.get_json_object("body", "$.itens"))
     # A body that was cut short isn't JSON: the page failed, whatever its status.
     whole = listed.isNotNull() | F.col("body").isNull() | F.get_json_object("body", "$").isNotNull()
@@ -53,23 +55,36 @@ def page_summary(pages: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
     return pages.groupBy(*keys, "page_no").agg(
         F.max(ok).alias("good"),
         F.max(F.when(ok, n_items == 0)).alias("empty"),
-        F.max(F.when(ok, n_items)).alias("n_items"),
-        ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("conflict"),
+        F.max(F.when(ok, n_items)).cast("long").alias("n_items"),
+        F.min(h1).alias("low_hash"), F.max(h1).alias("high_hash"), F.min(h2).alias("low_check"), F.max(h2).alias("high_check"),
         F.min(F.when(ok, F.col("fetched_at"))).alias("first_ok_at"),
         F.min("fetched_at").alias("first_at"),
-    ).withColumn("conflict", F.coalesce("conflict", F.lit(False)))
+    )
+
+
+def merged_summaries(parts: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
+    """One summary for each page from those of several landings of it; a summary merged twice changes nothing."""
+    least, greatest = ["low_hash", "low_check", "first_ok_at", "first_at"], ["good", "empty", "n_items", "high_hash", "high_check"]
+    return parts.groupBy(*keys, "page_no").agg(*[F.max(c).alias(c) for c in greatest], *[F.min(c).alias(c) for c in least])
 
 
 def validate_runs(pages: DataFrame, source: str | None = None, keys: list[str] = RUN_KEYS) -> DataFrame:
-    """Verdict per run.
+    """Verdict per run, as in `judge_runs`. Each body is read once, for the
+    page summary; that is stored, and all else comes from it."""
+    verdict = judge_runs(materialize(page_summary(pages, keys)), keys)
+    return verdict if source is None else verdict.select(F.lit(source).alias("source"), "*")
+
+
+def judge_runs(summary: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
+    """Verdict per run from the summaries of its pages.
 
     Columns: keys, status ('failed_page', 'gap', 'no_final_page', 'conflict'
     or 'accepted', first that applies), first_bad_page, pages (distinct page
     numbers landed), stop_page, run_at (earliest 200 landing), first_at,
-    items (items before the stop page of accepted runs) and, when ``source``
-    is given, a leading ``source`` column.
+    items (items before the stop page of accepted runs).
     """
-    summary = page_summary(pages, keys)
+    differ = (F.col("low_hash") != F.col("high_hash")) | (F.col("low_check") != F.col("high_check"))
+    summary = summary.withColumn("conflict", F.coalesce(differ, F.lit(False)))
     runs = summary.groupBy(*keys).agg(
         F.min(F.when(F.col("good") & F.col("empty"), F.col("page_no"))).alias("stop_page"),
         F.max("page_no").alias("max_page"),
@@ -107,14 +122,11 @@ def validate_runs(pages: DataFrame, source: str | None = None, keys: list[str] =
         .when(F.col("conflict"), F.lit("conflict"))
         .otherwise(F.lit("accepted"))
     )
-    out = verdict.select(
+    return verdict.select(
         *keys, status.alias("status"), bad.cast("int").alias("first_bad_page"),
         F.col("pages").cast("long"), "stop_page", "run_at", "first_at",
         F.when(status == "accepted", F.coalesce(F.col("items_before_stop"), F.lit(0))).cast("long").alias("items"),
     )
-    if source is not None:
-        out = out.select(F.lit(source).alias("source"), "*")
-    return out
 
 
 def accepted_items(pages: DataFrame, verdict: DataFrame, body_schema: T.StructType,

@@ -12,6 +12,7 @@ from dunning.operators.graph import linked_components
 from dunning.plans import history as H
 from dunning.plans import roster as RP
 from dunning.sources.pages import validate_runs
+from dunning.sources.sinks import read_snapshot
 from dunning.sources.tables import PAGE_SCHEMA
 from tests.conftest import data_dir, rows
 
@@ -48,9 +49,9 @@ def test_a_sync_leaves_the_stored_snapshot_whole(spark, tmp_path):
 
     tables, path = data_dir("sf0.001"), str(tmp_path / "snapshot")
     want = X.receivables_snapshot(spark, tables, snapshot_path=path)
-    before = rows(spark.read.parquet(path).select(*want.columns))
+    before = rows(read_snapshot(spark, path).select(*want.columns))
     RP.delinquency_sync(spark, tables, snapshot_path=path)
-    assert rows(spark.read.parquet(path).select(*want.columns)) == before
+    assert rows(read_snapshot(spark, path).select(*want.columns)) == before == rows(want)
 
 
 def test_settled_when_the_latest_run_is_empty(spark):
