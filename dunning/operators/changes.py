@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dunning.functions.text import base_name
 from dunning.operators.scan import DAY_SECONDS, ordered_scan, sessions, time_bucket
+from dunning.session import materialize
 
 # The cooldown fold runs in Python workers; ship this module's functions by
 # value so workers need no installed copy of the package.
@@ -93,86 +94,100 @@ def debounce(triggers: DataFrame, debounce_seconds: float = DEBOUNCE_SECONDS) ->
              "first_trigger_at", "triggers")
 
 
-FIRE_SCHEMA = "watch_group long, fire_at timestamp, first_trigger_at timestamp, triggers long"
-
-
 def island_gap(debounce_seconds: float, cooldown_seconds: float) -> float:
     """A quiet gap longer than this erases all cooldown history: the next
     trigger is due exactly its debounce delay later, as if nothing had fired."""
     return max(debounce_seconds, cooldown_seconds) + max(cooldown_seconds - debounce_seconds, 0)
 
 
-def _fold_fires(batches: Iterator[pd.DataFrame], debounce_us: int, cooldown_us: int) -> Iterator[pd.DataFrame]:
-    """Debounce-and-cooldown recurrence over triggers sorted by island, time
-    and scan. State is four numbers, carried across Arrow batches, so memory
-    stays bounded however long an island is."""
-    key = None
-    last_fire = pending = first = None
-    count = 0
-    out_g: list = []
-    out_f: list = []
-    out_first: list = []
-    out_n: list = []
-
-    def emit(group):
-        out_g.append(group)
-        out_f.append(pending)
-        out_first.append(first)
-        out_n.append(count)
+# The state of the recurrence between two triggers: the previous fire, the time
+# the waiting one is due, its first trigger, and how many triggers it has.
+_STATE = ["last", "due", "first", "n"]
+_NEVER = -(1 << 62)
+_BLOCK_KEYS = ["watch_group", "_session", "_block"]
+_FOLDED = "watch_group long, _session timestamp, _block long, fired boolean, last long, due long, first long, n long"
+
 
+def _fold_blocks(batches: Iterator[pd.DataFrame], debounce_us: int, cooldown_us: int) -> Iterator[pd.DataFrame]:
+    """Debounce-and-cooldown recurrence over triggers sorted by block, time and scan.
+
+    Each block starts from the state in its rows. It gives a row for every
+    fire, and one that didn't fire with the state in which it ends. State is
+    four numbers, carried across Arrow batches, so memory stays bounded
+    however long a block is."""
+    key, last, due, first, n = None, _NEVER, _NEVER, _NEVER, 0
     for pdf in batches:
-        groups = pdf["watch_group"].to_numpy()
-        islands = pdf["_session"].to_numpy()
-        times = pdf["_t"].to_numpy()
-        for g, isl, t in zip(groups, islands, times):
-            if key != (g, isl):
-                if pending is not None:
-                    emit(key[0])
-                key = (g, isl)
-                last_fire = pending = first = None
-                count = 0
-            t = int(t)
-            if pending is not None and t > pending:
-                emit(g)
-                last_fire, first, count = pending, None, 0
-            count += 1
-            if first is None:
-                first = t
-            pending = t + debounce_us if last_fire is None else max(t + debounce_us, last_fire + cooldown_us)
-        if out_g:
-            yield _fires_frame(out_g, out_f, out_first, out_n)
-            out_g, out_f, out_first, out_n = [], [], [], []
-    if pending is not None:
-        emit(key[0])
-    if out_g:
-        yield _fires_frame(out_g, out_f, out_first, out_n)
-
-
-def _fires_frame(groups, fires, firsts, counts) -> pd.DataFrame:
-    return pd.DataFrame({
-        "watch_group": pd.Series(groups, dtype="int64"),
-        "fire_at": pd.to_datetime(pd.Series(fires, dtype="int64"), unit="us", utc=True),
-        "first_trigger_at": pd.to_datetime(pd.Series(firsts, dtype="int64"), unit="us", utc=True),
-        "triggers": pd.Series(counts, dtype="int64"),
-    })
-
-
-def throttle(triggers: DataFrame, debounce_seconds: float = DEBOUNCE_SECONDS,
-             cooldown_seconds: float = COOLDOWN_SECONDS) -> DataFrame:
+        out = []
+        columns = [pdf[c].tolist() for c in (*_BLOCK_KEYS, "_t", *_STATE)]
+        for *block, t, start_last, start_due, start_first, start_n in zip(*columns):
+            if key != block:
+                if key is not None:
+                    out.append((*key, False, last, due, first, n))
+                key, last, due, first, n = block, start_last, start_due, start_first, start_n
+            if n and t > due:
+                out.append((*key, True, last, due, first, n))
+                last, n = due, 0
+            first = first if n else t
+            n += 1
+            due = max(t + debounce_us, last + cooldown_us)
+        if out:
+            yield _folded_frame(out)
+    if key is not None:
+        yield _folded_frame([(*key, False, last, due, first, n)])
+
+
+def _folded_frame(out: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(out, columns=[*_BLOCK_KEYS, "fired", *_STATE])
+
+
+def throttle(triggers: DataFrame, debounce_seconds: float = DEBOUNCE_SECONDS, cooldown_seconds: float = COOLDOWN_SECONDS,
+             block_seconds: int = DAY_SECONDS, repairs: int = 4) -> DataFrame:
     """Refresh schedule with debounce and cooldown: trigger t is due at
     max(t + D, L + C), L the previous fire; it fires when no trigger comes by
     then, else the next trigger replaces it. Deferred, never dropped.
 
-    The recurrence is sequential only within an island of triggers separated
-    by less than ``island_gap``; islands are found in parallel, then each is
-    folded in order inside one task with constant memory."""
+    The recurrence is sequential within an island of triggers separated by
+    less than ``island_gap``, and a watcher that never goes quiet is a single
+    island. So islands are cut into blocks of time that are folded in
+    parallel, each as if nothing came before it. Blocks whose true start, the
+    end of the block before, turns out to differ are folded again. Two
+    schedules mostly fall in step after a few fires, so the ends rarely change
+    and this settles at once. Islands that still haven't after ``repairs``
+    rounds, as strictly regular triggers may not, are folded in one piece."""
     gap = island_gap(debounce_seconds, cooldown_seconds)
-    s = sessions(triggers.withColumnRenamed("noticed_at", "ts"), ["watch_group"], ["ts", "scan_id"], "ts", gap)
-    ordered = (s.select("watch_group", "_session", "scan_id", F.unix_micros("ts").alias("_t"))
-               .repartition("watch_group", "_session")
-               .sortWithinPartitions("watch_group", "_session", "_t", "scan_id"))
     d_us, c_us = int(debounce_seconds * 1_000_000), int(cooldown_seconds * 1_000_000)
-    return ordered.mapInPandas(lambda it: _fold_fires(it, d_us, c_us), FIRE_SCHEMA)
+    s = sessions(triggers.withColumnRenamed("noticed_at", "ts"), ["watch_group"], ["ts", "scan_id"], "ts", gap)
+    placed = materialize(s.select("watch_group", "_session", time_bucket(F.col("ts"), block_seconds).alias("_block"), "scan_id", F.unix_micros("ts").alias("_t")))
+    fresh = [F.lit(0 if c == "n" else _NEVER).cast("long").alias(c) for c in _STATE]
+
+    def fold(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS, "_t", "scan_id")
+        return materialize(ordered.mapInPandas(lambda it: _fold_blocks(it, d_us, c_us), _FOLDED))
+
+    folded = fold(placed.select("*", *fresh))
+    w = Window.partitionBy("watch_group", "_session").orderBy("_block")  # one short row for each block
+    assumed = None
+    for _ in range(repairs):
+        ends = folded.filter(~F.col("fired")).select(*_BLOCK_KEYS, F.lag(F.struct(*_STATE)).over(w).alias("start")).filter("start is not null")
+        if assumed is None:
+            wrong = ends
+        else:
+            wrong = ends.join(assumed.withColumnRenamed("start", "_was"), _BLOCK_KEYS).filter("start <> _was").drop("_was")
+        assumed, wrong = materialize(ends), materialize(wrong)
+        if wrong.isEmpty():
+            break
+        again = fold(placed.join(wrong, _BLOCK_KEYS).select(*placed.columns, "start.*"))
+        folded = folded.join(wrong.select(*_BLOCK_KEYS), _BLOCK_KEYS, "left_anti").unionByName(again)
+    else:
+        island = ["watch_group", "_session"]
+        ends = folded.filter(~F.col("fired")).select(*_BLOCK_KEYS, F.lag(F.struct(*_STATE)).over(w).alias("start"))
+        unsettled = materialize(ends.join(assumed.withColumnRenamed("start", "_was"), _BLOCK_KEYS).filter("start <> _was").select(*island).distinct())
+        if not unsettled.isEmpty():
+            whole = fold(placed.join(unsettled, island).withColumn("_block", F.lit(0).cast("long")).select(*placed.columns, *fresh))
+            folded = folded.join(unsettled, island, "left_anti").unionByName(whole)
+    # What waits at the end of an island fires; at the end of another block it was handed on.
+    final = folded.withColumn("_later", F.lead("_block").over(w.orderBy("_block", F.desc("fired")))).filter(F.col("fired") | F.col("_later").isNull())
+    return final.select("watch_group", F.timestamp_micros("due").alias("fire_at"), F.timestamp_micros("first").alias("first_trigger_at"), F.col("n").alias("triggers"))
 
 
 def unreadable_spans(obs: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:

@@ -106,6 +106,22 @@ def test_throttle_matches_brute_force_and_cooldown_law(spark):
     assert debounced == [float(f) for f, _, _ in brute_throttle(seconds, 10, 0)]
 
 
+@pytest.mark.parametrize("steps", [[1, 7, 12, 31, 45, 61, 100], [30], [9, 11], [59, 60]])
+@pytest.mark.parametrize("block", [600, 7])
+def test_a_watcher_that_never_goes_quiet_is_folded_in_blocks(spark, steps, block, monkeypatch):
+    rng, seconds, t = random.Random(len(steps)), [], 0
+    for _ in range(500):
+        t += rng.choice(steps)
+        seconds.append(t)
+    sizes = []
+    plain = C.materialize
+    monkeypatch.setattr(C, "materialize", lambda df: sizes.append(plain(df)) or sizes[-1])
+    fires = C.throttle(triggers(spark, seconds), block_seconds=block).collect()
+    got = sorted(((r["fire_at"] - T0.replace(tzinfo=None)).total_seconds(), (r["first_trigger_at"] - T0.replace(tzinfo=None)).total_seconds(), r["triggers"]) for r in fires)
+    assert got == [(float(f), float(a), n) for f, a, n in brute_throttle(seconds, 10, 60)]
+    assert sizes[0].select("_session").distinct().count() == 1 < sizes[0].select("_block").distinct().count()
+
+
 def test_unreadable_spans(spark):
     df = observations(spark, ["A", None, None, "A", None, "B", None])
     got = sorted((r["start_obs_id"], r["rows"], r["recovered_at"] is not None) for r in C.unreadable_spans(df).collect())
