@@ -25,6 +25,9 @@ from dunning.llm.text import row_slices
 #: The pattern that splits a text before merging, as published with this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pieces, words and pairs of tokens that a process remembers before it forgets old ones.
+KEPT = 250_000
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a file of base64 tokens and numbers."""
@@ -46,7 +49,7 @@ class MergeReplay:
         """The rank of the token that ``a`` and ``b`` form, or -1."""
         rank = self._joined.get((a, b))
         if rank is None:
-            if len(self._joined) > 1_000_000:
+            if len(self._joined) > KEPT:
                 self._joined.clear()
             rank = self._joined[a, b] = self.ranks.get(self.tokens[a] + self.tokens[b], -1)
         return rank
@@ -114,8 +117,8 @@ class TextCodec:
     def __init__(self, ranks_path: str, pattern: str = PATTERN):
         self.replay = MergeReplay(read_ranks(ranks_path))
         self._split = regex.compile(pattern)
-        self._words = Recent(self._encode_words)
-        self.pieces = PieceMemo(self._encode_pieces)
+        self._words = Recent(self._encode_words, KEPT)
+        self.pieces = PieceMemo(self._encode_pieces, KEPT)
 
     @staticmethod
     def _join(values: list[tuple[str, bytes]]) -> tuple[str, bytes]:

@@ -12,26 +12,26 @@ import re
 from collections.abc import Callable, Hashable, Iterable
 
 _CUT = re.compile(r" (?=\S)")
-#: Pieces met before a memory turns over, and the longest piece worth keeping.
-_KEPT_PIECES = 500_000
+#: The longest piece worth keeping.
 _KEPT_LENGTH = 80
 
 
 class Recent:
     """Values of ``encode`` for the pieces met lately, within a bounded memory.
 
-    When the newer half is full it takes the place of the older one, so pieces
-    in use stay. ``encode`` takes a list and returns one value for each.
+    When the newer half holds ``most`` pieces it takes the place of the older
+    one, so pieces in use stay. ``encode`` takes a list and returns one value
+    for each.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list], Iterable], most: int):
+        self._encode, self._most = encode, most
         self.known: dict[Hashable, object] = {}
         self._older: dict[Hashable, object] = {}
 
     def turn_over(self) -> None:
         """Forget what wasn't met since the last time, if the newer half is full."""
-        if len(self.known) > _KEPT_PIECES:
+        if len(self.known) > self._most:
             self.known, self._older = {}, self.known
 
     def learn(self, pieces: Iterable) -> None:
@@ -47,11 +47,11 @@ class Recent:
 
 
 class PieceMemo:
-    """Encodes texts by ``encode``, which takes a list of pieces and returns one value for each."""
+    """Encodes texts by ``encode``, which takes a list of pieces and returns one value for each; ``most`` as in `Recent`."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
-        self._spaced = Recent(lambda pieces: encode([" " + p for p in pieces]))  # kept without their space
-        self._opening = Recent(encode)
+    def __init__(self, encode: Callable[[list[str]], Iterable], most: int):
+        self._spaced = Recent(lambda pieces: encode([" " + p for p in pieces]), most)  # kept without their space
+        self._opening = Recent(encode, most)
 
     def __call__(self, texts: list[str]) -> list[list]:
         """For each text the values of its pieces, in order; none for an empty text."""

@@ -183,8 +183,32 @@ def _repeated(ordered: np.ndarray) -> np.ndarray:
     return same[1:] | same[:-1]
 
 
-def compare(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """Distinct ``pairs`` (``a``, ``b``: ids of sets) with the sizes ``na``, ``nb`` and ``common`` of the whole sets.
+def compare(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Distinct ``pairs`` (``a``, ``b``: ids of sets) with the sizes ``na`` and ``nb``, and ``common`` of the whole sets.
+
+    All pairs are first compared by 16 bits of each shingle. What sets have in
+    common there is at least what they have in common in full, so it rules
+    out most pairs below ``percent`` at a quarter of the bytes; those keep it as
+    their ``common``, and aren't ``exact``. The others are compared in full.
+    """
+    bounds = overlaps(docs, members, pairs, width, np.dtype("<u2"))
+    near = F.expr(f"100 * common >= {percent} * (na + nb - common)")
+    exact = overlaps(docs, members, bounds.filter(near).select("a", "b"), width, np.dtype("<u8"))
+    return exact.withColumn("exact", F.lit(True)).unionByName(bounds.filter(~near).withColumn("exact", F.lit(False)))
+
+
+def shared(one: np.ndarray, two: np.ndarray) -> int:
+    """How many values two ascending arrays have in common, repeats matched one to one."""
+    both = np.concatenate([one, two])
+    owner = np.repeat(np.array([0, 1], np.int8), [len(one), len(two)])
+    order = np.argsort(both, kind="stable")
+    edges = np.flatnonzero(np.diff(both[order], prepend=~both[order[:1]]))
+    of_two = np.add.reduceat(owner[order], edges, dtype=np.int64)
+    return int(np.minimum(of_two, np.diff(np.append(edges, len(both))) - of_two).sum())
+
+
+def overlaps(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int, kind: np.dtype) -> DataFrame:
+    """``pairs`` with ``na``, ``nb`` and ``common``, counted over the low bits of shingles that ``kind`` holds.
 
     The pairs of one ``a`` are a star. Its set travels once for the whole
     star, and those of its members once each. Large stars are cut into parts
@@ -195,21 +219,20 @@ def compare(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int) -
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 stars, sizes = rows.column("stars").flatten(), pc.list_value_length(rows.column("stars")).to_numpy()
-                shingles = pa.array([v.tobytes() for v in _sets(rows, width)], pa.binary())
+                shingles = pa.array([np.sort(v.astype(kind)).tobytes() for v in _sets(rows, width)], pa.binary())
                 owner = pa.array(np.repeat(np.arange(len(rows)), sizes))
                 for at in range(0, len(owner), 1000):  # a set may be in many stars
                     some, of = stars.slice(at, 1000), owner.slice(at, 1000)
                     yield pa.RecordBatch.from_arrays([*some.flatten(), rows.column("set_id").take(of), shingles.take(of)], ["a", "part", "member", "set_id", "shingles"])
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead = np.zeros(0, np.uint64)
+        lead = np.zeros(0, kind)
         for batch in batches:
             out = []
             for a, member, b, data in zip(*(batch.column(c) for c in ("a", "member", "set_id", "shingles")), strict=True):
-                found = np.frombuffer(data.as_buffer(), np.uint64)
+                found = np.frombuffer(data.as_buffer(), kind)
                 if member.as_py():
-                    at = np.minimum(np.searchsorted(lead, found), len(lead) - 1)
-                    out.append((a.as_py(), b.as_py(), len(lead), len(found), int((lead[at] == found).sum())))
+                    out.append((a.as_py(), b.as_py(), len(lead), len(found), shared(lead, found)))
                 else:  # opens its star
                     lead = found.copy()
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(5)], ["a", "b", "na", "nb", "common"])
@@ -249,21 +272,23 @@ def numbered_groups(named: DataFrame, width: int = WIDTH, percent: int = PERCENT
     members = stored(document_sets(named, width), "document-sets")
     total = members.agg(F.sum("n")).first()[0] or 0
     lists = index_lists(named, total * (100 - percent) // 100, width, percent)
-    linked = F.expr(f"100 * common >= {percent} * (na + nb - common)")
+    linked = F.expr(f"exact and 100 * common >= {percent} * (na + nb - common)")
     ratio = percent / 100
+    need = ratio / (1 + ratio)  # of both sizes together must be common
 
     # Each list against its leading set: the one with the fewest shingles of its own before the shared one.
-    leaders = lists.groupBy("token").agg(F.min(F.struct((F.col("pos") / F.col("n")).alias("r"), "set_id", "n")).alias("lead"))
-    stars = lists.join(leaders, "token").filter((F.col("set_id") != F.col("lead.set_id")) & (F.least("n", "lead.n") >= ratio * F.greatest("n", "lead.n")))
+    leaders = lists.groupBy("token").agg(F.min(F.struct((F.col("pos") / F.col("n")).alias("r"), "set_id", "n", "pos")).alias("lead"))
+    stars = lists.join(leaders, "token").filter((F.col("set_id") != F.col("lead.set_id")) & (F.least("n", "lead.n") >= ratio * F.greatest("n", "lead.n"))
+                                               & (F.least(F.col("n") - F.col("pos"), F.col("lead.n") - F.col("lead.pos")) >= need * (F.col("n") + F.col("lead.n")) - 1e-6))
     stars = stored(stars.select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "leading-pairs")
-    answers = compare(named, members, stars, width)
+    answers = compare(named, members, stars, width, percent)
     links = answers.filter(linked).select("a", "b")
     groups = stored(linked_components(links), "leading-groups")
 
     # Lists that still hold several groups.
     distance = 1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))
-    near = answers.select(F.explode(F.array(F.struct(F.col("a").alias("s"), F.col("b").alias("lead")), F.struct(F.col("b").alias("s"), F.col("a").alias("lead")))).alias("e"), distance.alias("d"))
-    near = stored(near.groupBy("e.s").agg(F.min(F.struct("d", "e.lead")).alias("near")).select("s", F.col("near.lead").alias("lead"), F.col("near.d").alias("d")), "leading-answers")
+    near = answers.select(F.explode(F.array(F.struct(F.col("a").alias("s"), F.col("b").alias("lead")), F.struct(F.col("b").alias("s"), F.col("a").alias("lead")))).alias("e"), distance.alias("d"), F.when(F.col("exact"), distance).otherwise(1.0).alias("most"))
+    near = stored(near.groupBy("e.s").agg(F.min(F.struct("most", "d", "e.lead")).alias("near")).select("s", "near.lead", "near.d", "near.most"), "leading-answers")
     placed = lists.join(small(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     open_lists = placed.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("size")).filter("lo <> hi").select("token", "size")
     entries = placed.join(open_lists, "token").join(small(near).withColumnRenamed("s", "set_id"), "set_id", "left")
@@ -271,10 +296,9 @@ def numbered_groups(named: DataFrame, width: int = WIDTH, percent: int = PERCENT
              F.pmod(F.col("set_id"), F.floor(F.col("size") / BLOCK_ENTRIES) + 1).alias("part")]
     blocks = stored(entries.groupBy("token", *block).agg(
         F.min("n").alias("n_lo"), F.max("n").alias("n_hi"), F.max(F.col("n") - F.col("pos")).alias("rest"), F.min("root").alias("r_lo"), F.max("root").alias("r_hi"),
-        F.collect_list(F.struct("set_id", "n", "pos", "root", "lead", "d")).alias("e")), "index-blocks")
+        F.collect_list(F.struct("set_id", "n", "pos", "root", "lead", "d", "most")).alias("e")), "index-blocks")
     number = ["n_block", "p_block", "part"]
     left, right = (blocks.select("token", F.struct(*number).alias(f"{x}_k"), *[F.col(c).alias(f"{x}_{c}") for c in ("n_lo", "n_hi", "rest", "r_lo", "r_hi")]) for x in "xy")
-    need = ratio / (1 + ratio)  # of both sizes together must be common
     pairs = left.join(right, "token").filter(
         (F.col("x_k") <= F.col("y_k")) & (F.col("x_n_hi") >= ratio * F.col("y_n_lo")) & (F.col("y_n_hi") >= ratio * F.col("x_n_lo"))
         & (F.least("x_rest", "y_rest") >= need * (F.col("x_n_lo") + F.col("y_n_lo")) - 1e-6)
@@ -284,11 +308,11 @@ def numbered_groups(named: DataFrame, width: int = WIDTH, percent: int = PERCENT
     pairs = pairs.select(F.explode("x_e").alias("x"), "y_e").select("x", F.explode("y_e").alias("y")).filter(
         (F.col("x.root") != F.col("y.root")) & (F.least("x.n", "y.n") >= ratio * F.greatest("x.n", "y.n"))
         & (F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) >= need * (F.col("x.n") + F.col("y.n")) - 1e-6)
-        & ~F.coalesce((F.col("x.lead") == F.col("y.lead")) & (F.abs(F.col("x.d") - F.col("y.d")) > 1 - ratio + 1e-9), F.lit(False)))
+        & ~F.coalesce((F.col("x.lead") == F.col("y.lead")) & (F.greatest(F.col("x.d") - F.col("y.most"), F.col("y.d") - F.col("x.most")) > 1 - ratio + 1e-9), F.lit(False)))
     pairs = stored(pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct().join(
         answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "open-pairs")
     if not pairs.isEmpty():
-        more = compare(named, members, pairs, width).filter(linked).select("a", "b")
+        more = compare(named, members, pairs, width, percent).filter(linked).select("a", "b")
         groups = stored(linked_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)), "groups")
 
     rooted = members.join(small(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -39,6 +39,8 @@ BLOCK = 8192
 COVERED = 0.99
 #: Text bytes that one file is planned to hold.
 FILE_BYTES = 24 << 20
+#: Pieces of text whose ids a process remembers before it forgets old ones.
+KEPT_PIECES = 500_000
 
 
 def pack_block(ids: np.ndarray, covered: float = COVERED) -> tuple[bytes, int, int, int]:
@@ -151,7 +153,7 @@ def _memo(path: str) -> PieceMemo:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        _memos[path] = PieceMemo(lambda pieces: [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        _memos[path] = PieceMemo(lambda pieces: [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)], KEPT_PIECES)
     return _memos[path]
 
 
