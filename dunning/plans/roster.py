@@ -15,6 +15,7 @@ from dunning.operators.asof import asof_latest
 from dunning.operators.reports import ordered_runs, reconcile
 from dunning.plans import extraction as X
 from dunning.session import materialize
+from dunning.sources.sinks import latest_version, write_next
 from dunning.sources.tables import read_table
 
 SYNC_KEYS = RO.SYNC_KEYS
@@ -78,13 +79,11 @@ def extract_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_table(spark: SparkSession, tables_dir: str, roster_path: str | None = None) -> DataFrame:
     """The roster as a keyed table: title, flag and note of every record.
-    With ``roster_path`` each sync is written as its own version."""
-    from dunning.sources.sinks import write_version
-
+    With ``roster_path`` it is written as the next version of the table there."""
     r = load_roster(spark, tables_dir)
     out = r.texts.select(*SYNC_KEYS, "seq", "record_id", "title", "flag", "note")
     if roster_path:
-        write_version(out, roster_path, SYNC_KEYS)
+        write_next(out, roster_path)
     return out
 
 
@@ -184,13 +183,19 @@ def lookup_roster_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_roster(spark: SparkSession, tables_dir: str, roster_path: str | None = None) -> DataFrame:
-    """Every paired sync's roster after applying its flags."""
-    from dunning.sources.sinks import write_version
+    """Every paired sync's roster after applying its flags.
 
+    With ``roster_path`` the rows become the next version of the roster table
+    there. The version before it stays, and ``parent_version`` names it, 0 for
+    none. Databases that lack the flag property get it first: the changes that
+    add it are written beside the versions, to ``schema_patches-`` and the number
+    of the parent."""
     out = _work(spark, tables_dir, latest=False).upserts.select(
         *SYNC_KEYS, "record_id", "seq", "title", "flag", "note", "action")
     if roster_path:
-        write_version(out, roster_path, SYNC_KEYS)
+        parent = latest_version(spark, roster_path)
+        roster_schema_patches(spark, tables_dir, f"{roster_path}/schema_patches-{parent:08d}")
+        write_next(out.withColumn("parent_version", F.lit(parent)), roster_path)
     return out
 
 

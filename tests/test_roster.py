@@ -73,3 +73,20 @@ def test_payload_shape(spark):
         "Inadimplente?": {"rich_text": [{"text": {"content": "Sim"}}]},
         "parent": {"database_id": "db-1"},
     }
+
+
+def test_an_upsert_keeps_the_version_that_it_read(spark, tmp_path):
+    from dunning.plans import roster as RP
+    from dunning.sources.sinks import latest_version, read_latest
+    from tests.conftest import data_dir, rows
+
+    folder, path = data_dir("sf0.001"), str(tmp_path / "roster")
+    before = RP.roster_table(spark, folder, roster_path=path)
+    assert latest_version(spark, path) == 1 and rows(read_latest(spark, path)) == rows(before)
+    after = RP.upsert_roster(spark, folder, roster_path=path)
+    newest = read_latest(spark, path)
+    assert latest_version(spark, path) == 2 and {r["parent_version"] for r in newest.select("parent_version").collect()} == {1}
+    assert rows(newest.drop("parent_version")) == rows(after)
+    assert rows(spark.read.schema(before.schema).parquet(f"{path}/v-00000001")) == rows(before)
+    patches = RP.roster_schema_patches(spark, folder).filter("payload is not null").count()
+    assert sum(len(p.read_text().splitlines()) for p in (tmp_path / "roster" / "schema_patches-00000001").glob("part-*")) == patches
