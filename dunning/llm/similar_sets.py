@@ -29,7 +29,7 @@ from dunning.operators.graph import linked_components
 WIDTH = 5
 PERCENT = 75
 #: Frequent shingles whose counts order the index. The order affects speed, never the result.
-ORDERED_SHINGLES = 500_000
+ORDERED_SHINGLES = 1_000_000
 #: Index entries that one task is planned to sort, and entries in a block of a list.
 BUCKET_ENTRIES = 750_000
 BLOCK_ENTRIES = 256
@@ -71,7 +71,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 4
+            often = counts >= 2
             return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "n"])
 
         held, size = [], 0
@@ -80,13 +80,13 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
                 found = _sets(rows, width)
                 held += found
                 size += sum(map(len, found))
-                if size > 1_000_000:
+                if size > 2_000_000:
                     yield report()
                     held, size = [], 0
         if held:
             yield report()
 
-    total = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).filter("n >= 16")
+    total = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).filter("n >= 4")
     top = total.orderBy(F.desc("n"), "shingle").limit(ORDERED_SHINGLES).toPandas()
     values, counts = top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(values)
