@@ -59,9 +59,9 @@ def test_history_merges_equal_the_rebuild(spark):
     hist = spark.createDataFrame([], rebuilt.schema)
     for n in (1, 2, 3):
         step = run_list.filter(F.col("run_no") == n).select("account_id", "run_id", "run_at")
-        hist = materialize(H.merge_run_into_history(hist, values, step))
+        hist = materialize(H.merge_runs_into_history(hist, values, step))
         if n == 2:
-            hist = materialize(H.merge_run_into_history(hist, values, step))  # merging twice changes nothing
+            hist = materialize(H.merge_runs_into_history(hist, values, step))  # merging twice changes nothing
     assert sorted(map(tuple, hist.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
 
 

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from dunning.plans import debtors, history, reports, upkeep
+from dunning.operators.reports import ordered_runs
+from dunning.plans import debtors, extraction, history, reports, upkeep
 from dunning.sources.sinks import read_latest, write_next
 from dunning.streaming import snapshot as SS
 from tests.conftest import data_dir, rows
@@ -38,6 +39,22 @@ def test_merged_history_equals_the_rebuild(spark, tables):
     assert upkeep.receivable_history_merge(spark, data_dir(tables), path).isEmpty()
 
 
+def test_history_catches_up_on_several_runs_and_mends_earlier_ones(spark):
+    source, path, names = data_dir("sf0.001"), folder(), ("receivable_pages", "customer_pages")
+    runs = ordered_runs(extraction.land(spark, source).both_accepted).select("account_id", "run_id", "run_no").cache()
+    assert runs.agg(F.max("run_no")).first()[0] >= 5
+    # Two runs first, then all later ones at once; then the second is gone, and then it is back.
+    for left_out in ("run_no > 2", "run_no < 0", "run_no = 2", "run_no < 0", "run_no < 0"):
+        landed = os.path.dirname(folder())
+        for name in names:
+            pages = spark.read.parquet(f"{source}/{name}.parquet")
+            pages.join(runs.filter(left_out), ["account_id", "run_id"], "left_anti").write.parquet(f"{landed}/{name}.parquet")
+        report = upkeep.receivable_history_merge(spark, landed, path)
+        whole = history.receivable_history(spark, landed)
+        assert rows(read_latest(spark, path).select(*whole.columns)) == rows(whole)
+    assert report.isEmpty()
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_merged_dimension_equals_the_rebuild(spark, tables):
     path = folder()
