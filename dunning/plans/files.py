@@ -10,7 +10,7 @@ from dunning.functions.dates import utc_date
 from dunning.functions.text import base_name, folder_name
 from dunning.operators import changes as C
 from dunning.operators.graph import connected_components
-from dunning.sources.files import fingerprints
+from dunning.sources.files import fingerprints, fingerprints_from_storage
 from dunning.sources.tables import read_table
 
 PATH_KEYS = C.PATH_KEYS
@@ -99,10 +99,14 @@ def _fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints(read_table(spark, tables_dir, "file_contents"))
 
 
-def fingerprint_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SHA-256 of every watched file's current bytes; null when missing."""
+def fingerprint_files(spark: SparkSession, tables_dir: str, from_storage: bool = False) -> DataFrame:
+    """SHA-256 of every watched file's current bytes; null when missing.
+
+    The bytes are those of the ``file_contents`` table or, ``from_storage``,
+    of the files themselves, which may have any size."""
     wl = read_table(spark, tables_dir, "watch_list")
-    return wl.join(_fingerprints(spark, tables_dir).select("path", "hash"), "path", "left").select(
+    found = fingerprints_from_storage(wl) if from_storage else _fingerprints(spark, tables_dir)
+    return wl.join(found.select("path", "hash"), "path", "left").select(
         "watch_group", "position", "path", "hash")
 
 
