@@ -12,6 +12,9 @@ a bucket and travel as one stretch of text:
    positions that form a difference cover: for any two positions there is a
    common small distance at which both meet a sample. So a suffix is compared
    by a few numbers, never by copies of its text.
+3. A common line or passage can fill a bucket with the texts around it. The
+   suffixes of such a crowded bucket are named by a hash of all their bytes and
+   counted by name over all tasks, so no task needs the bucket as a whole.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.llm.tables import BROADCAST_ROWS, numbered, small, stored
+from dunning.llm.tables import BROADCAST_ROWS, join_groups, numbered, small, stored
 from dunning.llm.text import mix, power_tables, row_slices, text_bytes
 
 SPAN = 400
@@ -36,6 +39,8 @@ MODULUS = 31
 BLOCK_BYTES = 1 << 20
 BLOCK_SUFFIXES = 1_000_000
 POSITION_BITS = 24
+#: Different stretches of a bucket that one task may sort.
+BUCKET_STRETCHES = 500
 
 
 class Prints:
@@ -149,6 +154,38 @@ def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("row_no"), pa.array(merged, batch.schema.field("ranges").type)], ["row_no", "ranges"])
 
 
+def _stretch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``row_no``, ``text`` and ``s``, the list of wanted stretches of a row; ``wanted`` has ``row_no`` and ``s``."""
+    listed = wanted.groupBy("row_no").agg(F.collect_list("s").alias("s"))
+    return docs.select("row_no", "text").join(F.broadcast(listed) if wanted.count() <= BROADCAST_ROWS else listed, "row_no").select("row_no", "text", "s")
+
+
+def crowded_ranges(texts: DataFrame, span: int) -> DataFrame:
+    """Strings of ``span`` bytes that start in two or more places of the given stretches, as ``row_no``, ``start`` and ``end``.
+
+    ``texts`` is as `_stretch_texts` gives it.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch, "text"):
+                data, offsets = text_bytes(rows.column("text"))
+                for row, at, found in zip(rows.column("row_no").to_pylist(), offsets.tolist(), rows.column("s").to_pylist(), strict=False):
+                    for i in range(0, len(found), BUCKET_STRETCHES):
+                        some = found[i:i + BUCKET_STRETCHES]
+                        first, n = (np.array([s[c] for s in some]) for c in ("start", "n"))
+                        joined = np.concatenate([data[at + a:at + a + k + span - 1] for a, k in zip(first.tolist(), n.tolist(), strict=True)])
+                        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                        places = inside + np.repeat(np.cumsum(n + span - 1) - (n + span - 1), n)
+                        yield pa.RecordBatch.from_arrays([pa.array(Prints(joined)(places, places + span).view(np.int64)), pa.array(np.full(len(places), row)), pa.array(np.repeat(first, n) + inside)], ["name", "row_no", "start"])
+
+    names = stored(texts.mapInArrow(name, "name long, row_no long, start long"), "suffix-names")
+    again = stored(names.groupBy("name").agg(F.count("*").alias("times")).filter("times > 1"), "repeated-names")
+    found = join_groups(names, again, "name", "times").select("row_no", "start", (F.col("start") + span).alias("end"))
+    near = found.groupBy("row_no", F.floor(F.col("start") / 4096)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")).select("row_no", "ranges")
+    return near.mapInArrow(_merge_ranges, near.schema).select("row_no", F.explode("ranges").alias("r")).select("row_no", "r.start", "r.end")
+
+
 def repeated_ranges(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
     """Byte ranges of ``docs`` (``row_no``, ``text``) covered by strings of ``span`` bytes that start twice or more.
 
@@ -172,9 +209,12 @@ def repeated_ranges(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> Data
     twice = parts.join(small(each.filter("times > 1").select("bucket", "content")), ["bucket", "content"]).select("row_no", "start", (F.col("start") + F.col("n") - 1 + span).alias("end"))
 
     # Text of one stretch of each kind, to the tasks that sort the buckets.
-    wanted = each.filter("several").select("one.row_no", F.struct("bucket", "times", "one.start", "one.n").alias("s"))
-    listed = wanted.groupBy("row_no").agg(F.collect_list("s").alias("s"))
-    texts = docs.select("row_no", "text").join(F.broadcast(listed) if wanted.count() <= BROADCAST_ROWS else listed, "row_no")
+    mixed = each.filter("several")
+    crowded = stored(mixed.groupBy("bucket").count().filter(F.col("count") > BUCKET_STRETCHES).select("bucket"), "crowded-buckets")
+    stretch = ["one.row_no", F.struct("bucket", "times", "one.start", "one.n").alias("s")]
+    texts = _stretch_texts(docs, mixed.join(small(crowded), "bucket", "left_anti").select(*stretch))
+    if not crowded.isEmpty():
+        twice = twice.unionByName(crowded_ranges(_stretch_texts(docs, mixed.join(small(crowded), "bucket").select(*stretch)), span))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +246,7 @@ def repeated_ranges(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> Data
         if held:
             yield solve()
 
-    taken = texts.select("row_no", "text", "s").mapInArrow(take, "bucket long, row_no long, start long, n long, times long, bytes binary")
+    taken = texts.mapInArrow(take, "bucket long, row_no long, start long, n long, times long, bytes binary")
     sorted_buckets = taken.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "row_no long, start long, end long")
     found = twice.unionByName(sorted_buckets).groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     return found.mapInArrow(_merge_ranges, found.schema)
@@ -219,8 +259,8 @@ def remove_repeated(docs: DataFrame, span: int = SPAN, with_text: bool = False)
     All occurrences go, also those that overlap. Returns for every row
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs)
     and ``kept_sha256`` of the remaining bytes; with ``with_text`` also those,
-    as ``kept``. Equality is that of 64-bit hashes. Memory follows the texts
-    of one bucket, of which each is held once.
+    as ``kept``. Equality is that of 64-bit hashes. A task sorts at most
+    `BUCKET_STRETCHES` stretches of one bucket at a time, each held once.
     """
     named = numbered(docs.select("doc_id", "text")).select("row_no", F.col("doc_id").cast("long").alias("doc_id"), "text")
     ranges = stored(repeated_ranges(named, span), "ranges-by-row")

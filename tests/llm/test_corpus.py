@@ -89,8 +89,8 @@ def test_similar_texts_dropped_by_text_not_id(spark):
     assert Counter(map(tuple, kept)) == Counter([(None, one), (None, two), (5, three), (5, four), (None, ""), (None, None)])
 
 
-def test_repeated_passages(docs, texts, empty):
-    assert {(a - b) % repeated_passages.MODULUS for a in repeated_passages.COVER for b in repeated_passages.COVER} == set(range(repeated_passages.MODULUS))
+def without_repeats(texts: list[tuple]) -> Counter:
+    """What removing every 400-byte string that starts twice leaves, by trying each one."""
     data = [(i, (t or "").encode()) for i, t, *_ in texts]
     seen = Counter(b[k:k + 400] for _, b in data for k in range(len(b) - 399))
     want = Counter()
@@ -101,10 +101,29 @@ def test_repeated_passages(docs, texts, empty):
                 gone[k + 1:k + 401] = True
         kept = bytes(x for x, g in zip(b, gone[1:], strict=False) if not g)
         want[i, len(b), int(gone.sum()), int((gone[1:] > gone[:-1]).sum()), hashlib.sha256(kept).hexdigest()] += 1
-    assert Counter(tuple(r) for r in repeated_passages.remove_repeated(docs).collect()) == want
+    return want
+
+
+def test_repeated_passages(docs, texts, empty):
+    assert {(a - b) % repeated_passages.MODULUS for a in repeated_passages.COVER for b in repeated_passages.COVER} == set(range(repeated_passages.MODULUS))
+    assert Counter(tuple(r) for r in repeated_passages.remove_repeated(docs).collect()) == without_repeats(texts)
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
+def test_passages_in_most_texts(spark, monkeypatch):
+    """A common line and a common passage, with other words around them in every text, crowd a few buckets."""
+    r = random.Random(5)
+    line, passage, around = sentence(r, 40), sentence(r, 130), sentence(r, 60)
+    rows = [(i, " ".join([sentence(r, r.randint(0, 40)), line if i % 3 else passage, sentence(r, r.randint(0, 90))])) for i in range(1500)]
+    rows += [(2000 + i, f"{around[i:]} {line} {around}") for i in range(5)]
+    crowded = []
+    count = repeated_passages.crowded_ranges
+    monkeypatch.setattr(repeated_passages, "crowded_ranges", lambda texts, span: crowded.append(texts) or count(texts, span))
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert crowded
+    assert Counter(map(tuple, found)) == without_repeats(rows)
+
+
 def test_token_ids(docs, texts, empty):
     import tiktoken
     from tokenizers import Tokenizer
