@@ -38,7 +38,8 @@ MODULUS = 31
 #: Text bytes whose buckets are sorted together, and suffixes sorted at once.
 BLOCK_BYTES = 1 << 20
 BLOCK_SUFFIXES = 1_000_000
-POSITION_BITS = 24
+#: Texts are cut into stretches in parts of under 2**POSITION_BITS bytes.
+POSITION_BITS = 20
 #: Different stretches of a bucket that one task may sort.
 BUCKET_STRETCHES = 500
 
@@ -195,7 +196,7 @@ def repeated_ranges(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch, "text"):
+            for rows in row_slices(batch, "text", (1 << POSITION_BITS) - span):
                 ids = rows.column("row_no").to_numpy()
                 for first, skipped, data, offsets in text_parts(rows, span):
                     bucket, content, row, start, count = stretches(data, offsets, span, gram)

@@ -110,6 +110,15 @@ def test_repeated_passages(docs, texts, empty):
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
+def test_passage_across_two_parts_of_a_long_text(spark):
+    r = random.Random(3)
+    part = 1 << repeated_passages.POSITION_BITS
+    before, passage, after = (r.randbytes(n // 2).hex() for n in (part - 900, 1000, part + 5000))
+    rows = [(1, before + passage + after), (2, "short " + passage), (3, passage[:400]), (4, after[:399])]
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), with_text=True).collect()
+    assert {f["doc_id"]: bytes(f["kept"]).decode() for f in found} == {1: before + after, 2: "short ", 3: "", 4: after[:399]}
+
+
 def test_passages_in_most_texts(spark, monkeypatch):
     """A common line and a common passage, with other words around them in every text, crowd a few buckets."""
     r = random.Random(5)
