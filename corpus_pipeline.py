@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded documents."""
-    return byte_bpe.encode_documents(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Token ids of the documents, with their counts and digests."""
+    return byte_bpe.encode_documents(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"), with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

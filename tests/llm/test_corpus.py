@@ -286,3 +286,11 @@ def test_license_headers_and_files(spark):
              *((name, f"{name}/COPYING", text) for name, text in full.items()), *((name, f"{name}/src/x.py", "plain words") for name in full)]
     got = {r["path"]: r["license"] for r in licenses.file_licenses(spark.createDataFrame([f[1:] for f in files], "path string, text string")).collect()}
     assert got == {path: name for name, path, _ in files}
+
+
+def test_prepared_documents_have_their_ids(spark, docs, texts):
+    import corpus_pipeline
+
+    known, tokens = {t[0]: t[1] or "" for t in texts}, {i: t for t, i in byte_bpe.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").items()}
+    for r in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect():
+        assert b"".join(tokens[i] for i in r["ids"]).decode() == known[r["doc_id"]] and len(r["ids"]) == r["n_tokens"]
