@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from dunning.plans import history
 from tests.conftest import data_dir
 from tests.test_jobs import BATCH, job
 
@@ -24,3 +25,8 @@ def test_plan_has_no_pairs_or_row_udfs(spark, name):
         assert op not in plan, op
     if name not in VECTORISED_OK:
         assert "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_settlement_scores_read_the_pages_once(spark):
+    plan = history.settlement_propensity(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "body" not in plan
