@@ -38,8 +38,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], ts: str,
       including this one satisfy it.
 
     ``summary_from`` may give the rows before de-duplication (copies being
-    identical rows with the same ``id_col``): the per-bucket summary is then
-    aggregated map-side from them, so the de-duplicating shuffle runs once.
+    identical rows with the same ``id_col``): the per-bucket summary then comes
+    from them. If they are dealt by key and bucket, their shuffle serves it too.
     """
     count_of = count_of or {}
     b = "_bucket"

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from dunning import session
 from dunning.operators import changes as C
+from dunning.plans import files
 from dunning.sources.tables import OBSERVATION_SCHEMA
+from tests.conftest import data_dir, rows
 
 T0 = dt.datetime(2025, 1, 6, 7, 0, tzinfo=dt.timezone.utc)
 
@@ -135,3 +139,13 @@ def test_lateness(spark):
     got = {r["obs_id"]: r["ahead"] for r in df.collect()}
     assert got[1] is None and got[3] == (T0 + dt.timedelta(hours=2)).replace(tzinfo=None)
     assert df.filter(F.col("obs_id") == 3).count() == 1
+
+
+@pytest.mark.parametrize("job", ["watch_group_activity"])
+def test_tasks_stay_small_however_long_the_feed(spark, monkeypatch, job):
+    tables = data_dir("sf0.001")
+    want = rows(getattr(files, job)(spark, tables))
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    found = getattr(files, job)(spark, tables)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(watch_group#\d+L?, path#\d+, _bucket#\d+L?, (\d+)\), REPARTITION_BY_NUM", found._jdf.queryExecution().toString())]
+    assert tasks and min(tasks) * 50 >= files._obs(spark, tables).count() and rows(found) == want
