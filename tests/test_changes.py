@@ -141,7 +141,7 @@ def test_lateness(spark):
     assert df.filter(F.col("obs_id") == 3).count() == 1
 
 
-@pytest.mark.parametrize("job", ["watch_group_activity"])
+@pytest.mark.parametrize("job", ["watch_group_activity", "approx_top_changed_paths", "stale_watch_files"])
 def test_tasks_stay_small_however_long_the_feed(spark, monkeypatch, job):
     tables = data_dir("sf0.001")
     want = rows(getattr(files, job)(spark, tables))
