@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from dunning.plans import history
+from dunning.plans import extraction, history
 from tests.conftest import data_dir
 from tests.test_jobs import BATCH, job
 
@@ -30,3 +30,8 @@ def test_plan_has_no_pairs_or_row_udfs(spark, name):
 def test_settlement_scores_read_the_pages_once(spark):
     plan = history.settlement_propensity(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "body" not in plan
+
+
+def test_customers_are_not_broadcast(spark):
+    plan = extraction.receivables_snapshot(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in plan and "strategy=merge" in plan
