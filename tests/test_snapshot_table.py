@@ -78,3 +78,17 @@ def test_batches_read_only_their_own_runs(spark, tmp_path):
     read = SS.of_runs(spark, f"{root}/landing", SS.LANDING_SCHEMA, parts[2])
     assert all("run_id=3" in f for f in read.inputFiles()) and read.select("run_id").distinct().count() == 1
     assert spark.read.parquet(f"{root}/load_log").groupBy(*SS.RUN_KEYS).count().filter(F.col("count") > 1).isEmpty()
+
+
+def test_each_run_has_one_file_however_many_tasks_write(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    snap = X.receivables_snapshot(spark, landed(spark, RECEIVABLES, CUSTOMERS)).crossJoin(spark.range(40)).drop("id").repartition(8)
+    sinks.write_snapshot(snap, snap, path)
+    assert runs(sinks.read_snapshot(spark, path)) == {1: 80, 2: 40, 3: 40}
+    assert len(list((tmp_path / "snapshot/rows").rglob("*.parquet"))) == 3
+
+
+def test_summaries_of_a_run_land_in_one_file(spark, tmp_path):
+    batch = SS.tagged_pages(spark.createDataFrame([page(1, n, [item(n)]) for n in range(1, 30)], PAGE_SCHEMA), spark.createDataFrame([], PAGE_SCHEMA))
+    SS.land_pages(spark, batch, 0, str(tmp_path))
+    assert len(list((tmp_path / "summaries").rglob("*.parquet"))) == 1
