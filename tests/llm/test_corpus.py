@@ -231,6 +231,28 @@ def test_language_path_is_the_best_of_all():
         assert model.path(list("abcdef"))[0].tolist() == every[totals.argmax()].tolist()
 
 
+def test_languages_of_many_mixed_texts():
+    """Texts that change language take their steps together, and get the paths that each has alone."""
+    r = np.random.default_rng(4)
+    letters = "abcdef"
+    model = languages.LanguageModel(["aa", "bb", "cc"], {f"^{w}$": s for w, s in zip(letters, r.normal(-9, 4, (6, 3)), strict=True)}, np.zeros(3), {"Latin": np.ones(3, bool)})
+    texts = [" ".join(w for part in r.integers(0, 6, (4, 2)) for w in r.choice([letters[k] for k in part], r.integers(0, 30))) for _ in range(60)] + [None, "", "12 ½"]
+    changing = model._changing_together(sorted((model.learn_all([t.split()]) for t in texts[:60] if t), key=len, reverse=True))
+    assert sum(len(set(path.tolist())) > 1 for path in changing) > 20
+    want = []
+    for t in texts[:60]:
+        path, sizes = model.path(t.split()) if t else (np.zeros(0, np.int64), np.zeros(0))
+        sums = np.bincount(path, sizes, 3)
+        want.append((model.languages[int(sums.argmax())], sums.max() / sums.sum()) if t else ("und", 0.0))
+    assert list(model.documents(texts)) == [*want, *[("und", 0.0)] * 3]
+
+
+def test_letters_are_found_without_long_comparisons():
+    """A set is searched item by item for characters past U+FFFF, so it must hold few."""
+    assert len(languages.LETTERS.pattern) < 1000
+    assert languages.words_of("½ ² x² ½y é_ж 字5") == ["x", "y", "é", "ж", "字"] and languages.words_of("é_ж 字5") == ["é", "ж", "字"]
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License.\nmore"), ("a/b/x.py", "plain words"), ("a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
              ("a/b/c/y.py", None), ("a/z.py", "# Licensed under the Apache License, Version 2.0"), ("q/n.py", "nothing"), (None, ""), ("top.py", "the work is free")]
