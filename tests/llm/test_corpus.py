@@ -156,6 +156,16 @@ def test_token_ids(docs, texts, empty):
     assert token_files.tokenized(empty, model, 2).count() == 0
 
 
+def test_new_pieces_are_encoded_as_one_text():
+    encoder = token_files.PieceEncoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    pieces, given = [" one", " two,\n", "no", " \u0120x", " a ", " ½-y", "", " three"], []
+    whole = encoder._encode
+    want = [whole([p])[0] for p in pieces]
+    encoder._encode = lambda texts: given.append(texts) or whole(texts)
+    assert encoder(pieces) == want
+    assert given == [[" one two,\n \u0120x ½-y three"], ["no", " a ", ""]]
+
+
 def test_packed_blocks():
     r = np.random.default_rng(3)
     for n, top in ((1, 1), (5000, 50_000), (8192, 2**32 - 1), (100, 7)):
