@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import time
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from importlib.metadata import distribution
@@ -156,6 +158,22 @@ def test_token_ids(docs, texts, empty):
     assert token_files.tokenized(empty, model, 2).count() == 0
 
 
+def test_idle_process_gives_back_the_memory_of_its_codec(monkeypatch):
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    monkeypatch.setattr(byte_bpe, "IDLE_SECONDS", 0.2)
+    with byte_bpe.codec(ranks) as first:
+        whole = [ids.tolist() for ids in first(["some words of a text", "", "more words"])]
+    monkeypatch.setattr(byte_bpe, "AT_ONCE", 2)
+    with byte_bpe.codec(ranks) as again:
+        assert again is first
+    held = weakref.ref(first)
+    del first, again
+    time.sleep(2)
+    assert held() is None
+    with byte_bpe.codec(ranks) as fresh:
+        assert [ids.tolist() for ids in fresh(["some words of a text", "", "more words"])] == whole
+
+
 def test_new_pieces_are_encoded_as_one_text():
     encoder = token_files.PieceEncoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     pieces, given = [" one", " two,\n", "no", " \u0120x", " a ", " ½-y", "", " three"], []
